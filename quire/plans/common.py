@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quire.config import job_dir
+from quire.config import ensure_checkpoint_dir, job_dir
 from quire.functions.text import CHAPTER_STRICT
 from quire.operators.lines import annotate_lines, clean_lines, number_lines
 from quire.operators.tokens import tokenize_words
@@ -64,3 +64,14 @@ def write_table(df: DataFrame, spark: SparkSession, tables_dir: str, name: str)
 
 def table_path(spark: SparkSession, tables_dir: str, name: str) -> str:
     return f"{job_dir(spark, tables_dir)}/{name}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint an intermediate that a job reads several times.
+
+    The rows go to the shared checkpoint folder (reliable storage, not an
+    executor's local disk), so later stages read them back instead of
+    recomputing the chain, and a lost executor does not force a recompute.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
