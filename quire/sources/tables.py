@@ -49,6 +49,24 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
+    def is_directory(self, name: str) -> bool:
+        """Whether a table is stored as a folder of files (on any Hadoop file system)."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.path(name))
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return fs.getFileStatus(path).isDirectory()
+
+    def stream(self, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+        """Read a table as a stream of micro-batches, one or more files each.
+
+        A table stored as a folder is streamed file by file as files arrive;
+        a single-file table is picked out of its parent folder by name.
+        """
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files_per_trigger)
+        if self.is_directory(name):
+            return reader.parquet(self.path(name))
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(self.root)
+
     def book_lines(self) -> DataFrame:
         return self.read("book_lines")
 
