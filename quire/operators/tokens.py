@@ -51,9 +51,15 @@ def ngrams_of(words: Column, n: int) -> Column:
 
 
 def tokenize_ngrams(lines: DataFrame, n: int = 2, text: str = "text", keep: list[str] | None = None) -> DataFrame:
-    """One row per run of n consecutive words within a line, as ``ngram``."""
+    """One row per run of n consecutive words within a line, as ``ngram``.
+
+    The word array is computed once per line in its own projection; the
+    n-gram lambda then slices that column instead of re-running the word
+    regex for every n-gram.
+    """
     keep = keep if keep is not None else [c for c in lines.columns if c != text]
-    return lines.select(*keep, F.explode(ngrams_of(words_of(F.col(text)), n)).alias("ngram"))
+    words = lines.select(*keep, words_of(F.col(text)).alias("_words"))
+    return words.select(*keep, F.explode(ngrams_of(F.col("_words"), n)).alias("ngram"))
 
 
 def split_pieces(text: Column, pattern: str) -> Column:

@@ -19,6 +19,7 @@ from quire.operators.wordlists import remove_stop_words, stop_words
 from quire.sources.tables import Tables
 
 TOKEN_COLUMNS = ["work_id", "line_id", "linenumber", "chapter", "pos", "word"]
+WORD_COLUMNS = ["work_id", "line_id", "pos", "word"]
 
 
 def open_tables(spark: SparkSession, tables_dir: str) -> Tables:
@@ -50,6 +51,24 @@ def kept_tokens(t: Tables, heading_pattern: str = CHAPTER_STRICT) -> DataFrame:
     return remove_stop_words(tokens_of(t, heading_pattern), stop_words(t.stop_lists()))
 
 
+def line_words(t: Tables) -> DataFrame:
+    """Word tokens of the clean lines without line numbers or chapters.
+
+    Counting jobs need only (work_id, line_id, pos, word). Skipping the line
+    ordering saves a second pass over the lines (block totals, their prefix
+    sums and the join back), so the tokens come straight out of the scan's
+    stage after the latest-copy aggregate.
+    """
+    return tokenize_words(
+        lines_of(t).select("line_id", "work_id", "text"), keep=["work_id", "line_id"]
+    ).select(*WORD_COLUMNS)
+
+
+def kept_words(t: Tables) -> DataFrame:
+    """``line_words`` with stop words removed."""
+    return remove_stop_words(line_words(t), stop_words(t.stop_lists())).select(*WORD_COLUMNS)
+
+
 def write_table(df: DataFrame, spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Write a job's table to the shared output folder and read it back.
 

@@ -11,7 +11,7 @@ from quire.operators.tokens import tokenize_ngrams
 from quire.operators.vocabulary import stemmed_counts as _stemmed_counts
 from quire.operators.vocabulary import unknown_words as _unknown_words
 from quire.plans import sql_fragments as S
-from quire.plans.common import kept_tokens, lines_of, open_tables, tokens_of
+from quire.plans.common import kept_tokens, kept_words, line_words, lines_of, open_tables
 
 
 def top_words_by_work(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
@@ -21,7 +21,7 @@ def top_words_by_work(spark: SparkSession, tables_dir: str, k: int = 3) -> DataF
     rank filter runs on the counts, never on tokens.
     """
     t = open_tables(spark, tables_dir)
-    counts = freq.count_by(kept_tokens(t), ["work_id", "word"])
+    counts = freq.count_by(kept_words(t), ["work_id", "word"])
     top = freq.top_k_with_ties(counts, ["work_id"], "n", k)
     return top.join(t.works().select("work_id", "title"), "work_id").select(
         "work_id", "title", "word", "n", "rank"
@@ -30,7 +30,7 @@ def top_words_by_work(spark: SparkSession, tables_dir: str, k: int = 3) -> DataF
 
 def corpus_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens per distinct non-stop word over the whole corpus."""
-    return freq.count_by(kept_tokens(open_tables(spark, tables_dir)), ["word"])
+    return freq.count_by(kept_words(open_tables(spark, tables_dir)), ["word"])
 
 
 def frequent_words(spark: SparkSession, tables_dir: str, threshold: int = 600) -> DataFrame:
@@ -41,12 +41,12 @@ def frequent_words(spark: SparkSession, tables_dir: str, threshold: int = 600) -
 
 def word_frequency_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every non-stop token with its letter-only form and its corpus and work counts."""
-    return freq.word_frequency_profile(kept_tokens(open_tables(spark, tables_dir)))
+    return freq.word_frequency_profile(kept_words(open_tables(spark, tables_dir)))
 
 
 def attach_corpus_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw non-stop token with the corpus count of the form equal to it."""
-    return freq.attach_corpus_counts(kept_tokens(open_tables(spark, tables_dir)))
+    return freq.attach_corpus_counts(kept_words(open_tables(spark, tables_dir)))
 
 
 def word_first_appearance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def work_word_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("lines"),
         F.count_if(is_blank(F.col("text"))).alias("blank_lines"),
     )
-    token_stats = tokens_of(t).groupBy("work_id").agg(
+    token_stats = line_words(t).groupBy("work_id").agg(
         F.count(F.lit(1)).alias("tokens"), F.count_distinct("word").alias("distinct_words")
     )
     out = line_stats.join(token_stats, "work_id", "left").fillna(0, ["tokens", "distinct_words"])
@@ -85,14 +85,14 @@ def bigram_counts(spark: SparkSession, tables_dir: str, n: int = 2) -> DataFrame
 def stemmed_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of inflected forms merged into their lemma, per language."""
     t = open_tables(spark, tables_dir)
-    tokens = kept_tokens(t).join(t.works().select("work_id", "lang"), "work_id")
+    tokens = kept_words(t).join(t.works().select("work_id", "lang"), "work_id")
     return _stemmed_counts(tokens, t.lexemes())
 
 
 def unknown_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spelling audit: words missing from their language's dictionary."""
     t = open_tables(spark, tables_dir)
-    tokens = tokens_of(t).join(t.works().select("work_id", "lang"), "work_id")
+    tokens = line_words(t).join(t.works().select("work_id", "lang"), "work_id")
     return _unknown_words(tokens, t.lexemes())
 
 
