@@ -4,7 +4,7 @@ The canonical form is long: (document keys, word, n). The matrix form has
 one row per document with ascending ``indices`` (term ids) and ``values``
 (counts as doubles), ready for MLlib's sparse vectors. The vocabulary numbers
 terms from 0 by total count descending, then term ascending, using
-bucketed consecutive ids (no single-task window over the vocabulary).
+range-partitioned consecutive ids (no single-task window over the vocabulary).
 """
 
 from __future__ import annotations
@@ -36,13 +36,7 @@ def build_vocabulary(
     )
     if min_df is not None:
         totals = totals.filter(F.col("_df") >= min_df)
-    vocab = consecutive_ids(
-        totals,
-        buckets=[(F.col("total"), False), (F.substring("term", 1, 2), True)],
-        within=[F.col("term")],
-        id_col="term_id",
-        start=0,
-    )
+    vocab = consecutive_ids(totals, [F.col("total").desc(), F.col("term")], id_col="term_id", start=0)
     if max_terms is not None:
         vocab = vocab.filter(F.col("term_id") < max_terms)
     return vocab.select(F.col("term_id").cast("int"), "term", "total")

@@ -43,9 +43,9 @@ def top_k_with_ties(
 
 def rank_by_count(df: DataFrame, count: str = "n", word: str = "word", rank_col: str = "rank") -> DataFrame:
     """Distinct consecutive ranks from 1 by count descending, then word ascending."""
-    return consecutive_ids(
-        df, buckets=[(F.col(count), False)], within=[F.col(word)], id_col=rank_col
-    ).withColumn(rank_col, F.col(rank_col).cast("int"))
+    return consecutive_ids(df, [F.col(count).desc(), F.col(word)], id_col=rank_col).withColumn(
+        rank_col, F.col(rank_col).cast("int")
+    )
 
 
 def form_counts(tokens: DataFrame, by: Sequence[str] = ()) -> DataFrame:

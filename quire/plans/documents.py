@@ -100,12 +100,7 @@ def dtm_fold_subset(
 def document_row_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consecutive ids from 1 for chapter documents ordered by title, chapter, work_id."""
     docs = chapter_counts(open_tables(spark, tables_dir)).select("work_id", "title", "chapter").distinct()
-    ids = consecutive_ids(
-        docs,
-        buckets=[(F.substring("title", 1, 4), True)],
-        within=[F.col("title"), F.col("chapter"), F.col("work_id")],
-        id_col="id",
-    )
+    ids = consecutive_ids(docs, [F.col("title"), F.col("chapter"), F.col("work_id")], id_col="id")
     return ids.select("work_id", "title", "chapter", "id")
 
 
@@ -126,9 +121,7 @@ def document_key_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 def title_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct catalog titles numbered from 1 in binary string order."""
     titles = open_tables(spark, tables_dir).works().select("title").distinct()
-    ids = consecutive_ids(
-        titles, buckets=[(F.substring("title", 1, 3), True)], within=[F.col("title")], id_col="level"
-    )
+    ids = consecutive_ids(titles, [F.col("title")], id_col="level")
     return ids.select("title", F.col("level").cast("int"))
 
 

@@ -150,10 +150,7 @@ def split_of(features: DataFrame, fraction: float = 0.8, seed: int = 1234) -> Da
     n = features.count()
     cut = int(fraction * n + 0.5)
     ranked = consecutive_ids(
-        features.withColumn("_h", h),
-        buckets=[(F.shiftright("_h", 44), True)],
-        within=[F.col("_h"), F.col("work_id"), F.col("chapter")],
-        id_col="_pos",
+        features.withColumn("_h", h), [F.col("_h"), F.col("work_id"), F.col("chapter")], id_col="_pos"
     )
     return ranked.withColumn("split", F.when(F.col("_pos") <= cut, "train").otherwise("test")).drop("_h", "_pos")
 

@@ -63,7 +63,21 @@ def test_consecutive_ids_match_a_global_sort(spark):
     df = spark.createDataFrame(rows, "n long, w string").repartition(5)
     from pyspark.sql import functions as F
 
-    got = consecutive_ids(df, [(F.col("n"), False), (F.substring("w", 1, 1), True)], [F.col("w")], "id")
+    got = consecutive_ids(df, [F.col("n").desc(), F.col("w")], "id", partitions=4)
     want = sorted(rows, key=lambda r: (-r[0], r[1].encode()))
     assert [(r.n, r.w) for r in got.orderBy("id").collect()] == want
     assert [r.id for r in got.orderBy("id").collect()] == list(range(1, len(rows) + 1))
+
+
+def test_consecutive_ids_with_a_hot_leading_key(spark):
+    # Most rows share one count, as rare words do in a real vocabulary; the
+    # ids must still follow (count desc, word) exactly across partitions.
+    from pyspark.sql import functions as F
+
+    rows = [(1, f"w{i:04d}") for i in range(600)] + [(5, "a"), (5, "b"), (9, "z"), (2, "")]
+    df = spark.createDataFrame(rows, "n long, w string").repartition(7)
+    got = consecutive_ids(df, [F.col("n").desc(), F.col("w")], "id", start=0, partitions=6)
+    want = sorted(rows, key=lambda r: (-r[0], r[1]))
+    out = got.orderBy("id").collect()
+    assert [(r.n, r.w) for r in out] == want
+    assert [r.id for r in out] == list(range(len(rows)))
