@@ -75,3 +75,35 @@ def normalized_spacing(text: Column | str) -> Column:
 def word_count(text: Column | str) -> Column:
     """Number of maximal runs of non-white-space characters."""
     return F.regexp_count(col(text), F.lit(r"\S+"))
+
+
+def detect_pattern(text: Column | str, pattern: str, ignore_case: bool = False) -> Column:
+    """Regex test that keeps null: null text gives null, unlike ``matches``."""
+    prefix = "(?i)" if ignore_case else ""
+    return col(text).rlike(prefix + pattern)
+
+
+def replace_first(text: Column | str, pattern: str, replacement: str) -> Column:
+    """Replace only the first match of ``pattern`` with the literal ``replacement``.
+
+    The match is located with ``regexp_instr`` and ``regexp_substr`` and
+    overwritten with ``overlay``; text without a match is returned as is.
+    """
+    t = col(text)
+    at = F.regexp_instr(t, F.lit(pattern))
+    found = F.regexp_substr(t, F.lit(pattern))
+    return F.when(at > 0, F.overlay(t, F.lit(replacement), at, F.coalesce(F.length(found), F.lit(0)))).otherwise(t)
+
+
+def paste(*parts: Column | str, sep: str = "") -> Column:
+    """Concatenate literal strings and columns (numbers cast to text).
+
+    Strings are taken as literal text, not column names. The result is null
+    when any column is null.
+    """
+    cols: list[Column] = []
+    for i, p in enumerate(parts):
+        if i and sep:
+            cols.append(F.lit(sep))
+        cols.append(F.lit(p) if isinstance(p, str) else p.cast("string"))
+    return F.concat(*cols)

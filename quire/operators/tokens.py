@@ -88,3 +88,21 @@ def tokenize_regex(lines: DataFrame, pattern: str = CLAUSE_PATTERN, text: str =
     return lines.select(
         *keep, F.posexplode(split_pieces(F.col(text), pattern)).alias("piece", "text")
     ).withColumn("piece", (F.col("piece") + 1).cast("int"))
+
+
+def tokenize_lines(texts: DataFrame, text: str = "text", keep: list[str] | None = None) -> DataFrame:
+    """One row per non-empty line of each text; ``line`` is its position in the text from 1."""
+    keep = keep if keep is not None else [c for c in texts.columns if c != text]
+    pieces = F.split(F.col(text), r"\r?\n")
+    numbered = texts.select(*keep, F.posexplode(pieces).alias("line", "text"))
+    return numbered.filter(F.length(strip_ws(F.col("text"))) > 0).withColumn(
+        "line", (F.col("line") + 1).cast("int")
+    )
+
+
+def tokenize_paragraphs(texts: DataFrame, text: str = "text", keep: list[str] | None = None) -> DataFrame:
+    """One row per block of each text between blank lines, trimmed, as ``paragraph``."""
+    keep = keep if keep is not None else [c for c in texts.columns if c != text]
+    return texts.select(
+        *keep, F.posexplode(split_pieces(F.col(text), r"\r?\n\s*\r?\n")).alias("paragraph", "text")
+    ).withColumn("paragraph", (F.col("paragraph") + 1).cast("int"))
