@@ -8,6 +8,8 @@ works, so (work_id, chapter) is the key everywhere.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,10 +38,35 @@ def chapter_counts(t: Tables) -> DataFrame:
     )
 
 
+class ChapterCorpus:
+    """The chapter word counts of one job, checkpointed once, and what derives from them.
+
+    A job that needs the counts, the vocabulary and the matrix several times
+    builds one of these, so the chain from the raw lines runs once and every
+    later step reads the checkpoint.
+    """
+
+    def __init__(self, t: Tables, min_df: int | None = None, max_terms: int | None = None):
+        self.t = t
+        self.min_df = min_df
+        self.max_terms = max_terms
+
+    @cached_property
+    def counts(self) -> DataFrame:
+        return materialize(chapter_counts(self.t))
+
+    @cached_property
+    def vocabulary(self) -> DataFrame:
+        return dtm.build_vocabulary(self.counts, min_df=self.min_df, max_terms=self.max_terms)
+
+    @cached_property
+    def matrix(self) -> DataFrame:
+        return dtm.to_matrix(self.counts, self.vocabulary)
+
+
 def matrix_and_vocabulary(t: Tables, min_df: int | None = None, max_terms: int | None = None):
-    counts = materialize(chapter_counts(t))
-    vocab = dtm.build_vocabulary(counts, min_df=min_df, max_terms=max_terms)
-    return dtm.to_matrix(counts, vocab), vocab
+    c = ChapterCorpus(t, min_df, max_terms)
+    return c.matrix, c.vocabulary
 
 
 def chapter_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

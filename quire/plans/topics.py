@@ -8,6 +8,8 @@ tables (see ``quire.plans.modelling``).
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,13 +27,29 @@ KEYS = ["work_id", "chapter"]
 FEATURES = ["topic_1", "topic_2", "topic_3", "topic_4"]
 
 
-def _standin(t: Tables):
-    counts = materialize(docs.chapter_counts(t))
-    beta = tp.standin_topic_terms(counts, t.works().select("work_id", "lang"))
-    gamma = tp.standin_document_topics(counts, beta, KEYS).join(
-        counts.select("work_id", "title").distinct(), "work_id"
-    )
-    return counts, beta, gamma
+class StandinModel(docs.ChapterCorpus):
+    """Chapter counts of one job with the stand-in model's beta and gamma.
+
+    Beta (topics x vocabulary) and gamma (documents x topics) are small
+    model tables read by several steps of a job, so each is checkpointed
+    once.
+    """
+
+    @cached_property
+    def beta(self) -> DataFrame:
+        return materialize(tp.standin_topic_terms(self.counts, self.t.works().select("work_id", "lang")))
+
+    @cached_property
+    def gamma(self) -> DataFrame:
+        gamma = tp.standin_document_topics(self.counts, self.beta, KEYS).join(
+            self.counts.select("work_id", "title").distinct(), "work_id"
+        )
+        return materialize(gamma)
+
+
+def _standin(t: Tables | StandinModel):
+    m = t if isinstance(t, StandinModel) else StandinModel(t)
+    return m.counts, m.beta, m.gamma
 
 
 def standin_topic_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -227,31 +245,25 @@ def gamma_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tp.box_stats(gamma, ["work_id", "topic"])
 
 
-def _lengths(t: Tables) -> DataFrame:
-    matrix, _ = docs.matrix_and_vocabulary(t)
-    return matrix.select(*KEYS, "length")
-
-
-def _prevalence(t: Tables) -> DataFrame:
-    return tp.prevalence(_standin(t)[2], _lengths(t), KEYS)
+def _prevalence(m: StandinModel) -> DataFrame:
+    return tp.prevalence(m.gamma, m.matrix.select(*KEYS, "length"), KEYS)
 
 
 def topic_prevalence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each topic's share of all tokens, documents weighted by length."""
-    return _prevalence(open_tables(spark, tables_dir))
+    return _prevalence(StandinModel(open_tables(spark, tables_dir)))
 
 
-def _relevance(t: Tables, lam: float = 0.6) -> DataFrame:
-    matrix, vocab = docs.matrix_and_vocabulary(t)
-    freqs = dtm.term_frequencies(matrix, vocab)
+def _relevance(m: StandinModel, lam: float = 0.6) -> DataFrame:
+    freqs = dtm.term_frequencies(m.matrix, m.vocabulary)
     total = freqs.agg(F.sum("total")).first()[0]
     pw = freqs.select("term", (F.col("total") / F.lit(float(total))).alias("pw"))
-    return tp.relevance(_standin(t)[1], _prevalence(t), pw, lam)
+    return tp.relevance(m.beta, _prevalence(m), pw, lam)
 
 
 def term_relevance(spark: SparkSession, tables_dir: str, lam: float = 0.6) -> DataFrame:
     """Relevance of each term to each topic, and each term's saliency."""
-    return _relevance(open_tables(spark, tables_dir), lam)
+    return _relevance(StandinModel(open_tables(spark, tables_dir)), lam)
 
 
 def topic_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -261,9 +273,9 @@ def topic_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def topic_report_json(spark: SparkSession, tables_dir: str, top: int = 30) -> DataFrame:
     """One JSON record per topic (prevalence, top terms, distances), also written as JSON lines."""
-    t = open_tables(spark, tables_dir)
-    prev = _prevalence(t)
-    rel = _relevance(t).filter(F.col("rank") <= top)
+    m = StandinModel(open_tables(spark, tables_dir))
+    prev = _prevalence(m)
+    rel = _relevance(m).filter(F.col("rank") <= top)
     terms = rel.groupBy("topic").agg(
         F.array_sort(
             F.collect_list(F.struct("rank", "term", "beta", "relevance", "saliency"))
@@ -278,7 +290,7 @@ def topic_report_json(spark: SparkSession, tables_dir: str, top: int = 30) -> Da
             ),
         ).alias("terms"),
     )
-    d = tp.distances(_standin(t)[1])
+    d = tp.distances(m.beta)
     both = d.select(F.col("topic_a").alias("topic"), F.col("topic_b").alias("other"), "jsd").unionByName(
         d.select(F.col("topic_b").alias("topic"), F.col("topic_a").alias("other"), "jsd")
     )
