@@ -31,12 +31,23 @@ def lines_of(t: Tables) -> DataFrame:
     return clean_lines(t.book_lines(), t.works_raw())
 
 
+def ordered_input(t: Tables) -> DataFrame:
+    """Clean lines for the line-ordering steps, checkpointed.
+
+    Ordering reads its input twice (per-block totals, then the lines joined
+    to their block offsets). Without the checkpoint each read would redo the
+    latest-copy aggregate, a full shuffle of the corpus; with it the shuffle
+    runs once and both reads scan the checkpoint.
+    """
+    return materialize(lines_of(t).select("line_id", "work_id", "text"))
+
+
 def numbered_lines(t: Tables) -> DataFrame:
-    return number_lines(lines_of(t).select("line_id", "work_id", "text"))
+    return number_lines(ordered_input(t))
 
 
 def segmented_lines(t: Tables, heading_pattern: str = CHAPTER_STRICT) -> DataFrame:
-    return annotate_lines(lines_of(t).select("line_id", "work_id", "text"), heading_pattern)
+    return annotate_lines(ordered_input(t), heading_pattern)
 
 
 def tokens_of(t: Tables, heading_pattern: str = CHAPTER_STRICT) -> DataFrame:
