@@ -57,16 +57,17 @@ def form_counts(tokens: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def word_frequency_profile(tokens: DataFrame) -> DataFrame:
     """Each token with its letter-only form and that form's corpus and work counts.
 
-    Both counts come from aggregates joined back on the form, not from
-    windows, so a frequent form never gathers its tokens in one task.
+    Both counts come from aggregates joined back, not from windows, so a
+    frequent form never gathers its tokens in one task. The corpus count is
+    summed from the per-work counts and joined to them first, so the tokens
+    are read twice (count, then one join) rather than three times.
     """
     t = tokens.select("work_id", "line_id", "pos", letter_form("word").alias("form"))
-    all_works = count_by(t.filter(F.col("form").isNotNull()), ["form"], "n_allworks")
     by_work = count_by(t.filter(F.col("form").isNotNull()), ["work_id", "form"], "n_bywork")
-    return (
-        t.join(all_works, "form", "left")
-        .join(by_work, ["work_id", "form"], "left")
-        .select("work_id", "line_id", "pos", "form", "n_allworks", "n_bywork")
+    all_works = by_work.groupBy("form").agg(F.sum("n_bywork").alias("n_allworks"))
+    both = by_work.join(all_works, "form")
+    return t.join(both, ["work_id", "form"], "left").select(
+        "work_id", "line_id", "pos", "form", "n_allworks", "n_bywork"
     )
 
 
