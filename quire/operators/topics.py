@@ -182,11 +182,24 @@ def distances(beta: DataFrame) -> DataFrame:
     return out.select(F.col("topic_a").cast("int"), F.col("topic_b").cast("int"), jsd.alias("jsd"))
 
 
-def box_stats(values: DataFrame, group: Sequence[str], value: str = "gamma") -> DataFrame:
-    """Quartiles (linear interpolation), whiskers at 1.5 IQR and outlier counts per group."""
+def box_stats(
+    values: DataFrame, group: Sequence[str], value: str = "gamma", accuracy: int | None = None
+) -> DataFrame:
+    """Quartiles (linear interpolation), whiskers at 1.5 IQR and outlier counts per group.
+
+    Exact quartiles keep every distinct value of a group in one aggregation
+    buffer. For groups too large for that (a work holding a large share of
+    all documents), pass ``accuracy`` to use mergeable quantile summaries
+    (``percentile_approx``, rank error at most 1/accuracy, values that occur)
+    instead; whiskers and outliers then follow from those quartiles.
+    """
+    if accuracy is None:
+        quartiles = F.percentile(F.col(value), [0.25, 0.5, 0.75])
+    else:
+        quartiles = F.percentile_approx(F.col(value), [0.25, 0.5, 0.75], accuracy)
     q = values.groupBy(*group).agg(
         F.count(F.lit(1)).alias("n"),
-        F.percentile(F.col(value), [0.25, 0.5, 0.75]).alias("_q"),
+        quartiles.alias("_q"),
     ).select(
         *group,
         "n",

@@ -239,10 +239,14 @@ def discriminant_axes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lda_clf.axes(materialize(lda_clf.fit(train, FEATURES)), len(FEATURES))
 
 
-def gamma_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Box-plot statistics of topic proportions per work and topic."""
+def gamma_box_stats(spark: SparkSession, tables_dir: str, accuracy: int | None = None) -> DataFrame:
+    """Box-plot statistics of topic proportions per work and topic.
+
+    Quartiles are exact by default; ``accuracy`` switches to quantile
+    summaries for works with very many chapters.
+    """
     gamma = _standin(open_tables(spark, tables_dir))[2]
-    return tp.box_stats(gamma, ["work_id", "topic"])
+    return tp.box_stats(gamma, ["work_id", "topic"], accuracy=accuracy)
 
 
 def _prevalence(m: StandinModel) -> DataFrame:

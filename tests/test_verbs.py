@@ -142,3 +142,16 @@ def test_line_and_paragraph_tokenizers(spark):
     assert lines == [(1, i + 1, s) for i, s in enumerate(raw) if s.strip()]
     paras = [r.text for r in tokenize_paragraphs(df).orderBy("id", "paragraph").collect()]
     assert paras == ["First line\r\nsecond line", "Third para\nstill third"]
+
+
+def test_box_stats_exact_and_summarised_agree_on_small_groups(spark):
+    from quire.operators.topics import box_stats
+
+    rows = [("a", float(v)) for v in [1, 2, 3, 4, 5, 6, 7, 8, 100]] + [("b", 0.5), ("b", None)]
+    df = spark.createDataFrame(rows, "g string, gamma double").filter(F.col("gamma").isNotNull())
+    exact = {r.g: r for r in box_stats(df, ["g"]).collect()}
+    approx = {r.g: r for r in box_stats(df, ["g"], accuracy=10000).collect()}
+    assert (exact["a"].q1, exact["a"].median, exact["a"].q3) == (3.0, 5.0, 7.0)
+    assert (exact["a"].lower, exact["a"].upper, exact["a"].outliers) == (1.0, 8.0, 1)
+    assert (approx["a"].q1, approx["a"].median, approx["a"].q3) == (3.0, 5.0, 7.0)
+    assert approx["a"].outliers == 1 and exact["b"].n == 1
