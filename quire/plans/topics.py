@@ -259,9 +259,11 @@ def topic_prevalence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _relevance(m: StandinModel, lam: float = 0.6) -> DataFrame:
-    freqs = dtm.term_frequencies(m.matrix, m.vocabulary)
-    total = freqs.agg(F.sum("total")).first()[0]
-    pw = freqs.select("term", (F.col("total") / F.lit(float(total))).alias("pw"))
+    # Each term's corpus share: the vocabulary already carries every term's
+    # total, so the matrix is not rebuilt and exploded for it.
+    vocab = m.vocabulary
+    total = vocab.agg(F.sum("total")).first()[0]
+    pw = vocab.select("term", (F.col("total") / F.lit(float(total))).alias("pw"))
     return tp.relevance(m.beta, _prevalence(m), pw, lam)
 
 
