@@ -9,7 +9,10 @@ columns and pushes filters into the Parquet scans:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quire.config import ensure_checkpoint_dir, job_dir
 from quire.functions.text import CHAPTER_STRICT
@@ -31,19 +34,23 @@ def lines_of(t: Tables) -> DataFrame:
     return clean_lines(t.book_lines(), t.works_raw())
 
 
-def ordered_input(t: Tables) -> DataFrame:
+def ordered_input(t: Tables, work_ids: Sequence[int] | None = None) -> DataFrame:
     """Clean lines for the line-ordering steps, checkpointed.
 
     Ordering reads its input twice (per-block totals, then the lines joined
     to their block offsets). Without the checkpoint each read would redo the
     latest-copy aggregate, a full shuffle of the corpus; with it the shuffle
-    runs once and both reads scan the checkpoint.
+    runs once and both reads scan the checkpoint. A job about some works
+    names them, so only their lines are written.
     """
-    return materialize(lines_of(t).select("line_id", "work_id", "text"))
+    lines = lines_of(t).select("line_id", "work_id", "text")
+    if work_ids is not None:
+        lines = lines.filter(F.col("work_id").isin(list(work_ids)))
+    return materialize(lines)
 
 
-def numbered_lines(t: Tables) -> DataFrame:
-    return number_lines(ordered_input(t))
+def numbered_lines(t: Tables, work_ids: Sequence[int] | None = None) -> DataFrame:
+    return number_lines(ordered_input(t, work_ids))
 
 
 def segmented_lines(t: Tables, heading_pattern: str = CHAPTER_STRICT) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quire.functions.text import CHAPTER_STRICT, strip_ws
@@ -93,19 +93,35 @@ def extend_stop_words(spark: SparkSession, tables_dir: str, words: Iterable[str]
 
 
 def work_opening_lines(spark: SparkSession, tables_dir: str, n: int = 6) -> DataFrame:
-    """The first n lines of every work, text as delivered."""
-    lines = numbered_lines(open_tables(spark, tables_dir))
-    return lines.filter(F.col("linenumber") <= n).select("work_id", "linenumber", "text")
+    """The first n lines of every work, text as delivered.
+
+    Line numbers follow line_id order, so these are the n smallest line_ids
+    of each work: a per-work ``row_number() <= n``, which Spark plans with a
+    partial group limit before the shuffle (n rows per work per task), not a
+    numbering of the whole corpus.
+    """
+    lines = lines_of(open_tables(spark, tables_dir)).select("line_id", "work_id", "text")
+    first = Window.partitionBy("work_id").orderBy("line_id")
+    return (
+        lines.withColumn("linenumber", F.row_number().over(first).cast("long"))
+        .filter(F.col("linenumber") <= n)
+        .select("work_id", "linenumber", "text")
+    )
 
 
 def work_closing_lines(spark: SparkSession, tables_dir: str, n: int = 6) -> DataFrame:
-    """The last n lines of every work, in linenumber order."""
-    lines = numbered_lines(open_tables(spark, tables_dir))
-    sizes = lines.groupBy("work_id").agg(F.max("linenumber").alias("_m"))
+    """The last n lines of every work, in linenumber order.
+
+    The n largest line_ids per work (a group-limited window) get their line
+    numbers from the work's line count, a partial aggregate.
+    """
+    lines = lines_of(open_tables(spark, tables_dir)).select("line_id", "work_id", "text")
+    sizes = lines.groupBy("work_id").agg(F.count(F.lit(1)).alias("_m"))
+    last = Window.partitionBy("work_id").orderBy(F.desc("line_id"))
+    tail = lines.withColumn("_r", F.row_number().over(last)).filter(F.col("_r") <= n)
     return (
-        lines.join(sizes, "work_id")
-        .filter(F.col("linenumber") > F.col("_m") - n)
-        .select("work_id", "linenumber", "text")
+        tail.join(sizes, "work_id")
+        .select("work_id", (F.col("_m") - F.col("_r") + 1).cast("long").alias("linenumber"), "text")
         .orderBy("work_id", "linenumber")
     )
 
@@ -115,7 +131,7 @@ def line_range(spark: SparkSession, tables_dir: str, work_id: int = 77, a: int =
     if not 1 <= a <= b:
         raise ValueError("need 1 <= a <= b")
     t = open_tables(spark, tables_dir)
-    lines = numbered_lines(t).filter(F.col("work_id") == work_id)
+    lines = numbered_lines(t, [work_id])
     return (
         lines.filter(F.col("linenumber").between(a, b))
         .select("linenumber", "line_id", "text")
