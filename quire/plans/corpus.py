@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quire.functions.text import CHAPTER_STRICT, strip_ws
-from quire.operators.lines import latest_copies, split_catalogued
+from quire.operators.lines import latest_copies
 from quire.operators.wordlists import extend_stop_words as _extend_stop_words
 from quire.operators.wordlists import stop_word_list as _stop_word_list
 from quire.plans import sql_fragments as S
@@ -24,9 +24,11 @@ from quire.plans.common import (
     numbered_lines,
     open_tables,
     segmented_lines,
+    table_path,
     tokens_of,
     write_table,
 )
+from quire.sources.tables import BOOK_LINES_SCHEMA
 
 LINE_COLUMNS = ["line_id", "work_id", "text", "loaded_at"]
 
@@ -34,15 +36,23 @@ LINE_COLUMNS = ["line_id", "work_id", "text", "loaded_at"]
 def load_book_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest delivered lines into the clean line table.
 
-    Keeps the latest copy of each line_id (by loaded_at), writes lines of
-    works missing from the catalog to ``quarantine_lines`` and the rest to
-    ``clean_lines``. Text is kept exactly as delivered. Both writes replace
-    their table, so a rerun leaves the same tables.
+    Keeps the latest copy of each line_id (by loaded_at) and writes one
+    table partitioned by ``status``: ``clean`` for lines of catalogued works,
+    ``quarantine`` for the rest. The latest-copy aggregate (a shuffle of all
+    delivered rows) therefore runs once for both. Text is kept exactly as
+    delivered. The write replaces the table, so a rerun leaves the same
+    table; the clean partition is returned.
     """
     t = open_tables(spark, tables_dir)
-    kept, quarantined = split_catalogued(latest_copies(t.book_lines()), t.works_raw())
-    write_table(quarantined.select(*LINE_COLUMNS), spark, tables_dir, "quarantine_lines")
-    return write_table(kept.select(*LINE_COLUMNS), spark, tables_dir, "clean_lines")
+    ids = t.works_raw().select("work_id").distinct().withColumn("_in", F.lit(True))
+    flagged = latest_copies(t.book_lines()).join(ids, "work_id", "left").select(
+        *LINE_COLUMNS,
+        F.when(F.col("_in"), F.lit("clean")).otherwise(F.lit("quarantine")).alias("status"),
+    )
+    path = table_path(spark, tables_dir, "ingested_lines")
+    flagged.write.mode("overwrite").partitionBy("status").parquet(path)
+    stored = spark.read.schema(f"{BOOK_LINES_SCHEMA}, status string").parquet(path)
+    return stored.filter(F.col("status") == "clean").select(*LINE_COLUMNS)
 
 
 def catalog_lines(

@@ -85,3 +85,21 @@ def test_latest_copy_wins_whatever_the_order(spark):
     )
     got = {r.line_id: r.text for r in latest_copies(df.repartition(3)).collect()}
     assert got == {1: "new\r", 2: None}
+
+
+def test_ingest_splits_clean_and_quarantined_lines_in_one_table(spark, sf_small):
+    from quire.config import job_dir
+    from quire.operators.lines import split_catalogued
+    from quire.plans.corpus import load_book_lines
+    from quire.sources.tables import Tables
+
+    from conftest import rows_of_spark
+
+    clean = load_book_lines(spark, sf_small)
+    t = Tables(spark, sf_small)
+    kept, held = split_catalogued(latest_copies(t.book_lines()), t.works_raw())
+    cols = ["line_id", "work_id", "text", "loaded_at"]
+    assert rows_of_spark(clean) == rows_of_spark(kept.select(*cols))
+    stored = spark.read.parquet(f"{job_dir(spark, sf_small)}/ingested_lines")
+    quarantined = stored.filter(F.col("status") == "quarantine").select(*cols)
+    assert rows_of_spark(quarantined) == rows_of_spark(held.select(*cols))
