@@ -10,15 +10,18 @@ drops pairs that clearly aren't; and the full sets decide on the rest.
 Groups of copies can be huge, so their pairs are never listed. Equal sets
 are one node from the start. In each crowded band only the pairs with one
 centre are tried, twice with different centres; what has been linked by then
-is one component, and only pairs of different components that still share a
-band are tried one by one. So no link between components goes untried.
+is one component. Of different components that still share a band, all registers
+are then compared in blocks, and the pairs that may be links are tried one by
+one. So no link between components goes untried.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,8 +33,11 @@ SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 40, 6
 BUCKETS = BANDS * BAND_ROWS
 MANTISSA_BITS = 10
-# Pairs estimated this far below the wanted similarity are dropped unread: over five standard errors.
-MARGIN = 0.15
+# Pairs estimated this far below the wanted similarity are dropped unread: over three standard errors.
+MARGIN = 0.1
+# For pairs within crowded bands, finer sketches and their margin.
+FINE_BUCKETS, FINE_MARGIN = 1024, 0.05
+BLOCK = 1024
 
 
 def shingle_sets(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -65,11 +71,14 @@ def shingle_sets(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield shingle[new], np.concatenate([[0], np.cumsum(new)])[cuts]
 
 
-_probes = np.argsort(np.random.default_rng(7).random((BUCKETS, BUCKETS)), axis=1)
+@cache
+def probes(buckets: int) -> np.ndarray:
+    """For each bucket, the order in which it looks for a filled one."""
+    return np.argsort(np.random.default_rng(7).random((buckets, buckets)), axis=1)
 
 
-def registers(shingles: np.ndarray, cuts: np.ndarray) -> np.ndarray:
-    """One row of BUCKETS two-byte registers for each set.
+def registers(shingles: np.ndarray, cuts: np.ndarray, buckets: int = BUCKETS) -> np.ndarray:
+    """One row of two-byte registers for each set.
 
     The bucket comes from a hash's low bits and its rank from the high ones.
     The floating-point form of the smallest hash holds its leading zeros as
@@ -79,31 +88,36 @@ def registers(shingles: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     """
     n = len(cuts) - 1
     rows = np.repeat(np.arange(n), np.diff(cuts))
-    least = np.zeros((n, BUCKETS), np.uint64)
-    bucket = ((shingles & np.uint64(0xFFFFFF)) * np.uint64(BUCKETS) >> np.uint64(24)).astype(np.int64)
+    least = np.zeros((n, buckets), np.uint64)
+    bucket = ((shingles & np.uint64(0xFFFFFF)) * np.uint64(buckets) >> np.uint64(24)).astype(np.int64)
     least[rows[::-1], bucket[::-1]] = np.maximum(shingles, np.uint64(1))[::-1]  # hashes ascend, so the smallest is written last
     out = ((least.astype(np.float64).view(np.uint64) >> np.uint64(52 - MANTISSA_BITS)) - np.uint64(1022 << MANTISSA_BITS)).astype(np.uint16)
     row, empty = np.nonzero((least == 0) & (np.diff(cuts) > 0)[:, None])
     filled = least != 0
-    for turn in range(BUCKETS):
+    for turn in range(buckets):
         if not len(row):
             break
-        source = _probes[empty, turn]
+        source = probes(buckets)[empty, turn]
         found = filled[row, source]
         out[row[found], empty[found]] = out[row[found], source[found]]
         row, empty = row[~found], empty[~found]
     return out
 
 
+def band_keys(register: np.ndarray) -> np.ndarray:
+    """The keys of each row's bands; rows share a key if the band's registers are equal."""
+    band = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), (len(register), BANDS)).copy()
+    for k in range(BAND_ROWS):
+        band = band * np.uint64(0xD6E8FEB86659FD93) + register[:, k::BAND_ROWS].astype(np.uint16).astype(np.uint64) + np.uint64(1)
+    return mixed(band).view(np.int64)
+
+
 def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         low = 0
         for shingles, cuts in shingle_sets(batch.column("text")):
             n = len(cuts) - 1
             register = registers(shingles, cuts)
-            band = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), (n, BANDS)).copy()
-            for k in range(BAND_ROWS):
-                band = band * np.uint64(0xD6E8FEB86659FD93) + register[:, k::BAND_ROWS].astype(np.uint64) + np.uint64(1)
             sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(x)]) for x in (shingles, mixed(shingles))]
             yield pa.RecordBatch.from_arrays(
                 [
@@ -111,7 +125,7 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pa.array(np.diff(cuts)),
                     *(pa.array((s[cuts[1:]] - s[cuts[:-1]]).view(np.int64)) for s in sums),
                     pa.ListArray.from_arrays(pa.array(np.arange(0, n * BUCKETS + 1, BUCKETS, dtype=np.int32)), pa.array(register.view(np.int16).ravel())),
-                    pa.ListArray.from_arrays(pa.array(np.arange(0, n * BANDS + 1, BANDS, dtype=np.int32)), pa.array(mixed(band).view(np.int64).ravel())),
+                    pa.ListArray.from_arrays(pa.array(np.arange(0, n * BANDS + 1, BANDS, dtype=np.int32)), pa.array(band_keys(register).ravel())),
                 ],
                 ["doc_id", "n_shingles", "sum_a", "sum_b", "registers", "bands"],
             )
@@ -124,7 +138,9 @@ def _with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shingles, cuts in shingle_sets(batch.column("text")):
             n = len(cuts) - 1
             sets = pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(shingles.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(low, n), sets], ["id", "shingles"])
+            fine = pa.array(registers(shingles, cuts, FINE_BUCKETS).view(np.int16).ravel())
+            fine = pa.ListArray.from_arrays(pa.array(np.arange(0, n * FINE_BUCKETS + 1, FINE_BUCKETS, dtype=np.int32)), fine)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(low, n), sets, fine], ["id", "shingles", "fine"])
             low += n
 
 
@@ -158,6 +174,36 @@ def components(links: DataFrame) -> DataFrame:
     return links.select(F.col("a").alias("id"), F.col("b").alias("component")) if placed is None else placed
 
 
+def likely_pairs(met: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different components in one band that may be links by their sizes and registers.
+
+    ``met`` has band, id, component, n_shingles, registers and fine. A crowded band
+    is cut into blocks, and each pair of blocks is one group of bounded size.
+    A pair that shares several bands is told by the one of the least key.
+    """
+    key = met.schema["id"].dataType.simpleString()
+    blocks = met.groupBy("band").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+    own = F.pmod(F.xxhash64("id"), F.col("blocks"))
+    cut = (
+        met.join(blocks, "band").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        .select("band", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "own", "id", "component", "n_shingles", "registers", "fine")
+    )
+
+    def compared(group: pd.DataFrame) -> pd.DataFrame:
+        register, fine = (np.stack(group[c].to_numpy()) for c in ("registers", "fine"))
+        band, (size, part, of, name) = band_keys(register), (group[c].to_numpy() for c in ("n_shingles", "own", "component", "id"))
+        two, here, found = np.flatnonzero(part == group["y"].iloc[0]), group["band"].iloc[0], []
+        for row in np.flatnonzero(part == group["x"].iloc[0]):
+            at = two[(of[two] != of[row]) & (np.minimum(size[two], size[row]) * 100 >= np.maximum(size[two], size[row]) * percent)]
+            at = at[(register[at] == register[row]).sum(axis=1) >= (percent / 100 - MARGIN) * BUCKETS]
+            at = at[(fine[at] == fine[row]).sum(axis=1) >= (percent / 100 - FINE_MARGIN) * FINE_BUCKETS]
+            at = at[np.where(band[at] == band[row], band[row], np.iinfo(np.int64).max).min(axis=1, initial=here) == here]
+            found += [(min(name[row], name[k]), max(name[row], name[k])) for k in at]
+        return pd.DataFrame(sorted(set(found)), columns=["a", "b"])
+
+    return cut.groupBy("band", "x", "y").applyInPandas(compared, f"a {key}, b {key}")
+
+
 def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
     """Components of near-duplicate texts: (doc_id, n_shingles, component_id, kept).
 
@@ -182,7 +228,7 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
 
     met = meetings.select("id").distinct()
     sketch = met.join(first.select("id", "n_shingles", "registers"), "id")
-    sets = documents.join(met, documents.doc_id == met.id, "left_semi").mapInArrow(_with_sets, f"id {key}, shingles array<long>")
+    sets = documents.join(met, documents.doc_id == met.id, "left_semi").mapInArrow(_with_sets, f"id {key}, shingles array<long>, fine array<short>")
     known = stored(sketch.join(sets.dropDuplicates(["id"]), "id"))
 
     def linked(pairs: DataFrame) -> DataFrame:
@@ -210,8 +256,6 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
         found = components(ends).toDF("component", "to")
         return stored(meetings.join(found, "component", "left").select("band", "id", F.coalesce("to", "component").alias("component")))
 
-    everyone = met.withColumn("component", F.col("id"))
-
     def open_bands() -> DataFrame:
         spread = meetings.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
         return meetings.join(spread.select("band"), "band")
@@ -221,13 +265,10 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
         centre = open_bands().groupBy("band").agg(F.min(rank).alias("centre"))
         stars = open_bands().join(centre, "band").filter(F.col("component") != F.col("centre.other"))
         meetings = merged(stars.select(F.col("id").alias("a"), F.col("centre.b").alias("b")))
-    left = open_bands()
-    rest = left.select("band", F.col("id").alias("a"), F.col("component").alias("x")).join(
-        left.select("band", F.col("id").alias("b"), F.col("component").alias("y")), "band"
-    ).filter("x < y")
-    meetings = merged(rest)
+    left = open_bands().join(known.select("id", "n_shingles", "registers", "fine"), "id")
+    meetings = merged(likely_pairs(left, percent))
 
-    owner = everyone.select("id").join(meetings.select("id", "component").distinct(), "id")
+    owner = meetings.select("id", "component").distinct()
     lowest = owner.groupBy("component").agg(F.min("id").alias("component_id"))
     owner = owner.join(lowest, "component").select("id", "component_id")
     nodes = nodes.join(owner, "id", "left").select(*same, F.coalesce("component_id", "id").alias("component_id"))
