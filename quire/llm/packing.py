@@ -1,10 +1,10 @@
 """Sum-of-squares packing of tokenised documents into fixed-length training sequences.
 
 A document is cut only if it is longer than a whole sequence. Its pieces are
-placed by the sum-of-squares rule: of all open sequences with room, and a new
-one, choose so that the squares of the numbers of open sequences with equal
-room left add up to the least. That keeps the gaps varied, so that most later
-pieces find one that they fill exactly.
+placed by the sum-of-squares rule: of all open sequences with room, choose so
+that the squares of the numbers of open sequences with equal room left add up
+to the least. That keeps the gaps varied, so that most later pieces find one
+that they fill exactly. A new sequence is opened only if none has room.
 
 Pieces are packed in groups of a fixed size, dealt by hash, so no task packs
 more than its group however large the corpus is. Each group leaves some
@@ -129,7 +129,7 @@ def pack(lengths: np.ndarray, capacity: int = SEQUENCE_TOKENS) -> tuple[np.ndarr
         change[0] -= 0.5
         change[count[size:] == 0] = np.inf
         gap = int(change.argmin())
-        if change[gap] <= count[capacity - size] + 0.5:
+        if change[gap] < np.inf:
             room = gap + size
             at = open_at[room].pop()
             count[room] -= 1
