@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -84,6 +85,9 @@ class WordTokens:
         return [self.whole(text) if words is None else b"".join(map(self.known.__getitem__, words)) for text, words in zip(texts, split)]
 
 
+word_tokens = cache(WordTokens)  # a Python worker keeps what it has learned for its next tasks
+
+
 def tokenised(documents: DataFrame, tokenizer_file: str, ids: bool = False, end: int = 0, length: int = SEQUENCE_TOKENS) -> DataFrame:
     """Pieces of at most ``length`` tokens: (doc_id, piece, start, length, ids_crc32).
 
@@ -93,7 +97,7 @@ def tokenised(documents: DataFrame, tokenizer_file: str, ids: bool = False, end:
     key = documents.schema["doc_id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, last = WordTokens(tokenizer_file), np.array([end], np.uint32).tobytes()
+        tokens, last = word_tokens(tokenizer_file), np.array([end], np.uint32).tobytes()
         for batch in batches:
             for low in range(0, len(batch), TEXTS_AT_ONCE):
                 part = batch.slice(low, TEXTS_AT_ONCE)
