@@ -2,11 +2,10 @@
 
 Fitting is three Spark aggregates over the training rows: class counts,
 class means and per-class population covariances, combined into priors and
-the pooled within-class covariance. Only the fitted parameters (classes x
-features numbers plus a features x features matrix) reach the driver, where
-NumPy takes the pseudo-inverse; prediction is then one column expression per
-row with the class coefficients inlined, so test rows are never joined to
-classes.
+the pooled within-class covariance. Only the features x features matrices
+reach the driver, where NumPy takes the pseudo-inverse. The classes stay in a
+table, however many there are: prediction scores each row against blocks of
+classes and keeps the best of the blocks.
 """
 
 from __future__ import annotations
@@ -18,8 +17,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Most classes whose coefficients are inlined into the prediction expression.
-MAX_CLASSES = 10_000
+# Classes that a row is scored against at once.
+CLASS_BLOCK = 4096
 # Eigenvalues below this fraction of the largest count as zero.
 PINV_TOLERANCE = 1e-10
 
@@ -76,25 +75,21 @@ def fit(train: DataFrame, features: Sequence[str], label: str = "label") -> Data
     return priors.unionByName(means).unionByName(cov)
 
 
-def _parameters(params: DataFrame, n_features: int):
-    """Bring the fitted parameters (a bounded table) to the driver as arrays."""
-    n_classes = params.filter(F.col("kind") == "prior").count()
-    if n_classes > MAX_CLASSES:
-        raise ValueError(f"{n_classes} classes is more than {MAX_CLASSES}")
-    rows = params.collect()
-    labels = sorted(r["label"] for r in rows if r["kind"] == "prior")
-    index = {lab: k for k, lab in enumerate(labels)}
-    prior = np.zeros(len(labels))
-    mean = np.zeros((len(labels), n_features))
+def _covariance(params: DataFrame, n_features: int) -> np.ndarray:
+    """The pooled covariance, features x features numbers."""
     cov = np.zeros((n_features, n_features))
-    for r in rows:
-        if r["kind"] == "prior":
-            prior[index[r["label"]]] = r["value"]
-        elif r["kind"] == "mean":
-            mean[index[r["label"]], r["i"] - 1] = r["value"]
-        elif r["kind"] == "cov":
-            cov[r["i"] - 1, r["j"] - 1] = r["value"]
-    return labels, prior, mean, cov
+    for r in params.filter(F.col("kind") == "cov").collect():
+        cov[r["i"] - 1, r["j"] - 1] = r["value"]
+    return cov
+
+
+def _classes(params: DataFrame, n_features: int) -> DataFrame:
+    """One row per class: label, prior and its mean of each feature (m0, m1, ...)."""
+    value = lambda found: F.max(F.when(found, F.col("value")))
+    return params.filter(F.col("kind") != "cov").groupBy("label").agg(
+        value(F.col("kind") == "prior").alias("prior"),
+        *[value((F.col("kind") == "mean") & (F.col("i") == a + 1)).alias(f"m{a}") for a in range(n_features)],
+    )
 
 
 def pseudo_inverse(s: np.ndarray, tol: float = PINV_TOLERANCE) -> np.ndarray:
@@ -113,19 +108,14 @@ def predict(test: DataFrame, params: DataFrame, features: Sequence[str]) -> Data
     Class c scores x . S+ mu_c - mu_c . S+ mu_c / 2 + ln pi_c; posteriors are
     the softmax of the scores.
     """
-    labels, prior, mean, cov = _parameters(params, len(features))
-    s_inv = pseudo_inverse(cov)
-    coef = mean @ s_inv
-    const = -0.5 * np.einsum("ij,ij->i", coef, mean) + np.log(prior)
-    classes = F.array(
-        *[
-            F.struct(
-                F.lit(lab).alias("label"),
-                F.lit(float(const[k])).alias("b"),
-                *[F.lit(float(coef[k, a])).alias(f"a{a}") for a in range(len(features))],
-            )
-            for k, lab in enumerate(labels)
-        ]
+    p = range(len(features))
+    s_inv = pseudo_inverse(_covariance(params, len(features)))
+    weight = {a: sum((F.col(f"m{b}") * float(s_inv[b, a]) for b in p), F.lit(0.0)) for a in p}
+    shift = F.log("prior") - sum((weight[a] * F.col(f"m{a}") for a in p), F.lit(0.0)) / 2
+    classes = _classes(params, len(features)).select("label", shift.alias("b"), *[weight[a].alias(f"a{a}") for a in p])
+    blocks = max(1, -(-params.filter(F.col("kind") == "prior").count() // CLASS_BLOCK))
+    grouped = classes.groupBy(F.pmod(F.xxhash64("label"), F.lit(blocks)).alias("_block")).agg(
+        F.collect_list(F.struct("label", "b", *[f"a{a}" for a in p])).alias("_classes")
     )
 
     def score(c: Column) -> Column:
@@ -134,38 +124,39 @@ def predict(test: DataFrame, params: DataFrame, features: Sequence[str]) -> Data
             total = total + c[f"a{a}"] * F.col(f)
         return F.struct(c["label"].alias("label"), total.alias("score"))
 
-    scored = test.withColumn("_s", F.transform(classes, score))
-    ordered = F.array_sort(
-        F.col("_s"),
-        lambda l, r: F.when(l["score"] > r["score"], -1)
-        .when(l["score"] < r["score"], 1)
-        .when(l["label"] < r["label"], -1)
-        .when(l["label"] > r["label"], 1)
-        .otherwise(0),
-    )
-    best = ordered[0]
-    denom = F.aggregate(
-        F.col("_s"), F.lit(0.0), lambda acc, c: acc + F.exp(c["score"] - best["score"])
-    )
-    return (
-        scored.withColumn("predicted", best["label"])
-        .withColumn("posterior", F.lit(1.0) / denom)
-        .drop("_s")
+    def first(scored: Column) -> Column:
+        """The highest score, ties to the smaller label."""
+        return F.reduce(scored, scored[0], lambda x, y: F.when(
+            (y["score"] > x["score"]) | ((y["score"] == x["score"]) & (y["label"] < x["label"])), y
+        ).otherwise(x))
+
+    met = (
+        test.withColumn("_row", F.monotonically_increasing_id())
+        .withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<long>")))
+        .join(grouped, "_block")
+        .withColumn("_s", F.transform("_classes", score))
+        .withColumn("_best", first(F.col("_s")))
     )
+    total = F.aggregate("_s", F.lit(0.0), lambda acc, c: acc + F.exp(c["score"] - F.col("_best.score")))
+    merged = met.groupBy("_row", *test.columns).agg(
+        F.collect_list(F.struct(F.col("_best.label").alias("label"), F.col("_best.score").alias("score"), total.alias("total"))).alias("_s")
+    ).withColumn("_best", first(F.col("_s")))
+    total = F.aggregate("_s", F.lit(0.0), lambda acc, c: acc + c["total"] * F.exp(c["score"] - F.col("_best.score")))
+    return merged.select(*test.columns, F.col("_best.label").alias("predicted"), (1 / total).alias("posterior"))
 
 
 def axes(params: DataFrame, n_features: int) -> DataFrame:
     """Discriminant directions: eigenvectors of the between-class covariance after whitening.
 
     Returns (axis, share, feature, coefficient) where ``share`` is the axis's
-    part of the between-class variance. The computation is on the fitted
-    parameters only (classes x features numbers).
+    part of the between-class variance.
     """
     spark = params.sparkSession
-    labels, prior, mean, cov = _parameters(params, n_features)
-    centre = prior @ mean
-    dev = mean - centre
-    between = (dev * prior[:, None]).T @ dev
+    cov, classes = _covariance(params, n_features), _classes(params, n_features)
+    count, *centre = classes.agg(F.count(F.lit(1)), *[F.sum(F.col("prior") * F.col(f"m{a}")) for a in range(n_features)]).first()
+    dev = [F.col(f"m{a}") - F.lit(c) for a, c in enumerate(centre)]
+    sums = classes.agg(*[F.sum(F.col("prior") * x * y) for x in dev for y in dev]).first()
+    between = np.array(sums, float).reshape(n_features, n_features)
     vals, vecs = np.linalg.eigh((cov + cov.T) / 2)
     keep = vals > PINV_TOLERANCE * (vals.max() if vals.size else 0.0)
     whiten = (vecs[:, keep] / np.sqrt(vals[keep])) @ vecs[:, keep].T
@@ -174,7 +165,7 @@ def axes(params: DataFrame, n_features: int) -> DataFrame:
     evals = np.clip(evals[order], 0.0, None)
     directions = whiten @ evecs[:, order]
     total = evals.sum()
-    rank = min(len(labels) - 1, int(keep.sum()))
+    rank = min(count - 1, int(keep.sum()))
     rows = []
     for ax in range(rank):
         share = float(evals[ax] / total) if total > 0 else math.nan

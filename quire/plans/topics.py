@@ -209,13 +209,11 @@ def discriminant_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted against actual labels, every pair of labels included."""
-    pred = discriminant_predict(spark, tables_dir)
+    pred = materialize(discriminant_predict(spark, tables_dir))
     counts = pred.groupBy("predicted", "actual").agg(F.count(F.lit(1)).alias("n"))
-    labels = pred.select(F.col("actual").alias("l")).unionByName(pred.select(F.col("predicted").alias("l")))
-    label_list = labels.agg(F.array_sort(F.collect_set("l")).alias("ls"))
-    grid = label_list.select(F.explode("ls").alias("predicted"), "ls").select(
-        "predicted", F.explode("ls").alias("actual")
-    )
+    labels = pred.select(F.explode(F.array("actual", "predicted")).alias("predicted")).distinct()
+    # Every pair of labels is what the matrix consists of.
+    grid = labels.crossJoin(labels.withColumnRenamed("predicted", "actual"))
     return grid.join(counts, ["predicted", "actual"], "left").select(
         "predicted", "actual", F.coalesce("n", F.lit(0)).alias("n")
     )

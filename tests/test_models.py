@@ -94,7 +94,7 @@ def test_near_duplicates_against_brute_force(spark):
     assert len(got) >= 0.9 * len(want)
 
 
-def test_planted_topics_are_recovered(spark):
+def test_planted_topics_are_recovered(spark, tmp_path):
     from quire.operators import dtm
     from quire.operators import models as ml
 
@@ -109,7 +109,9 @@ def test_planted_topics_are_recovered(spark):
                 rows.append((title, chapter, w, words.count(w)))
     counts = spark.createDataFrame(rows, "work_id long, chapter long, word string, n long")
     vocab = dtm.build_vocabulary(counts)
-    vectors = ml.count_vectors(counts, vocab, ml.vocabulary_list(vocab), ["work_id", "chapter"], 4).cache()
+    plain = ml.count_vectors(counts, vocab, ["work_id", "chapter"], 4)
+    plain.write.parquet(str(tmp_path / "vectors"))
+    vectors = spark.read.schema(ml.vector_schema(plain)).parquet(str(tmp_path / "vectors")).cache()
     model = ml.fit_best_lda(
         vectors, counts, vocab, ["work_id", "chapter"], 4, 1234, 30, restarts=3,
         optimizer="online", subsampling_rate=1.0, learning_offset=1.0,
@@ -142,3 +144,22 @@ def test_word_vectors_follow_shared_contexts(spark):
     sims = {r.word: r.similarity for r in ml.nearest_words(vectors, ["cat"], n=20).collect()}
     assert sims["dog"] > sims["car"]
     assert [r.rank for r in near] == [1, 2, 3]
+
+
+def test_discriminant_takes_any_number_of_classes(spark):
+    # Two rows of each of 10,500 classes, spread along one feature.
+    rows = spark.range(21_000).select((F.col("id") % 10_500).alias("c"), F.col("id"))
+    train = rows.select(F.col("c").cast("string").alias("label"), (F.col("c") + F.col("id") / 1e7).alias("x"), F.lit(0.0).alias("y"))
+    params = lda_clf.fit(train, ["x", "y"])
+    found = lda_clf.predict(train.filter("label % 500 = 0"), params, ["x", "y"])
+    assert found.count() == 42 and found.filter("label <> predicted or posterior > 1.0001").count() == 0
+
+
+def test_saved_topic_model_scores_documents(spark, sf_small):
+    from quire.plans import modelling
+
+    beta = modelling.fit_topic_model(spark, sf_small, k=3, iterations=2)
+    gamma = modelling.document_topic_gamma(spark, sf_small)
+    assert beta.select("topic").distinct().count() == gamma.select("topic").distinct().count() == 3
+    sums = gamma.groupBy("work_id", "chapter").agg(F.sum("gamma").alias("s"))
+    assert sums.filter("abs(s - 1) > 1e-6").count() == 0
