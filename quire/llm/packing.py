@@ -85,7 +85,10 @@ class WordTokens:
         return [self.whole(text) if words is None else b"".join(map(self.known.__getitem__, words)) for text, words in zip(texts, split)]
 
 
-word_tokens = cache(WordTokens)  # a Python worker keeps what it has learned for its next tasks
+@cache
+def word_tokens(file: str) -> WordTokens:
+    """The tokenizer of this Python worker, which keeps what it has learned for its next tasks."""
+    return WordTokens(file)
 
 
 def tokenised(documents: DataFrame, tokenizer_file: str, ids: bool = False, end: int = 0, length: int = SEQUENCE_TOKENS) -> DataFrame:
