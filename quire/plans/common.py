@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.config import ensure_checkpoint_dir, job_dir
@@ -22,6 +22,7 @@ from quire.operators.wordlists import remove_stop_words, stop_words
 from quire.sources.tables import Tables
 
 TOKEN_COLUMNS = ["work_id", "line_id", "linenumber", "chapter", "pos", "word"]
+TOKEN_BUCKETS = 64
 WORD_COLUMNS = ["work_id", "line_id", "pos", "word"]
 
 
@@ -103,6 +104,15 @@ def table_path(spark: SparkSession, tables_dir: str, name: str) -> str:
     return f"{job_dir(spark, tables_dir)}/{name}"
 
 
+def token_bucket() -> Column:
+    return F.pmod(F.col("work_id"), F.lit(TOKEN_BUCKETS))
+
+
+def write_token_table(tokens: DataFrame, path: str) -> None:
+    """Write tokens partitioned by work bucket, so a refresh rewrites only some buckets."""
+    tokens.withColumn("bucket", token_bucket()).write.mode("overwrite").partitionBy("bucket").parquet(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Checkpoint an intermediate that a job reads several times.
 

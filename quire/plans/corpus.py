@@ -27,6 +27,7 @@ from quire.plans.common import (
     table_path,
     tokens_of,
     write_table,
+    write_token_table,
 )
 from quire.sources.tables import BOOK_LINES_SCHEMA
 
@@ -80,8 +81,9 @@ def segment_chapters(
 
 def tokenize_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write and return the one-word-per-row token table."""
-    tokens = tokens_of(open_tables(spark, tables_dir))
-    return write_table(tokens, spark, tables_dir, "tokens").select(*TOKEN_COLUMNS)
+    path = table_path(spark, tables_dir, "tokens")
+    write_token_table(tokens_of(open_tables(spark, tables_dir)), path)
+    return spark.read.parquet(path).select(*TOKEN_COLUMNS)
 
 
 def remove_stop_words(spark: SparkSession, tables_dir: str) -> DataFrame:
