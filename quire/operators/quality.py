@@ -20,25 +20,23 @@ def line_quality_report(book_lines: DataFrame, works: DataFrame) -> DataFrame:
     ``late_lines`` counts line_ids whose earliest load is more than one day
     after the work's earliest load.
     """
-    copies = book_lines.groupBy("work_id", "line_id", "text", "loaded_at").agg(
-        F.count(F.lit(1)).alias("_copies")
-    )
-    per_line = copies.groupBy("work_id", "line_id").agg(
-        F.sum("_copies").alias("_rows"),
-        F.count(F.lit(1)).alias("_distinct"),
-        F.count_distinct("loaded_at").alias("_loads"),
+    # Rows equal in these two keys and loaded_at are copies, so texts need no comparing.
+    text = F.col("text")
+    latest = F.struct("loaded_at", text.isNull().alias("null"), (text.isNotNull() & is_blank(text)).alias("blank"))
+    per_line = book_lines.groupBy("work_id", "line_id").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_distinct("loaded_at").alias("_distinct"),
         F.min("loaded_at").alias("_first"),
-        F.max(F.struct("loaded_at", "text")).alias("_latest"),
+        F.max(latest).alias("_latest"),
     )
-    work_first = per_line.groupBy("work_id").agg(F.min("_first").alias("_work_first"))
-    latest_text = F.col("_latest.text")
+    work_first = book_lines.groupBy("work_id").agg(F.min("loaded_at").alias("_work_first"))
     flagged = per_line.join(work_first, "work_id").select(
         "work_id",
         "_rows",
         "_distinct",
-        (F.col("_loads") > 1).alias("_resent"),
-        latest_text.isNull().alias("_null"),
-        (latest_text.isNotNull() & is_blank(latest_text)).alias("_blank"),
+        (F.col("_distinct") > 1).alias("_resent"),
+        F.col("_latest.null").alias("_null"),
+        F.col("_latest.blank").alias("_blank"),
         (F.col("_first") > F.col("_work_first") + F.expr("INTERVAL 1 DAY")).alias("_late"),
     )
     report = flagged.groupBy("work_id").agg(

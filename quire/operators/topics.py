@@ -21,6 +21,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quire.operators.ordinals import consecutive_ids
+from quire.operators.wordlists import sized_broadcast
+
 from quire.operators.frequency import top_k_with_ties
 
 # The stand-in model: topic numbers 1..4 stand for these languages, in order.
@@ -86,7 +89,8 @@ def misclassified(assignments: DataFrame, consensus_topics: DataFrame) -> DataFr
     own = consensus_topics.select("work_id", "topic")
     wrong = assignments.join(own, ["work_id", "topic"], "left_anti")
     others = consensus_topics.select("topic", F.col("work_id").alias("other_work_id"))
-    return wrong.join(others, "topic", "left")
+    # There are only a few topics, so a shuffle on them would make a few huge tasks.
+    return wrong.join(sized_broadcast(others), "topic", "left")
 
 
 def heldout_perplexity(
@@ -98,15 +102,14 @@ def heldout_perplexity(
     and words in beta's vocabulary are scored. Returns documents, tokens and
     perplexity per ``group``.
     """
-    vocab = beta.select(F.col("term").alias("word")).distinct()
-    scored = cells.join(gamma.select(*keys).distinct(), list(keys), "left_semi").join(
-        vocab, "word", "left_semi"
-    )
+    # One row per word and one per document, so no cell is repeated for each topic.
+    by_word = beta.groupBy(F.col("term").alias("word")).agg(F.collect_list(F.struct("topic", "beta")).alias("_beta"))
+    by_document = gamma.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("topic", "gamma"))).alias("_gamma"))
+    share = lambda t: F.coalesce(F.col("_gamma")[t["topic"]], F.lit(0.0)) * t["beta"]
     mix = (
-        scored.join(beta.select("topic", F.col("term").alias("word"), "beta"), "word")
-        .join(gamma.select(*keys, "topic", "gamma"), [*keys, "topic"])
-        .groupBy(*keys, *group, "word", "n")
-        .agg(F.sum(F.col("gamma") * F.col("beta")).alias("p"))
+        cells.join(by_word, "word")
+        .join(by_document, list(keys))
+        .select(*keys, *group, "n", F.aggregate("_beta", F.lit(0.0), lambda p, t: p + share(t)).alias("p"))
     )
     return mix.groupBy(*group).agg(
         F.count_distinct(*keys).alias("documents"),
@@ -182,38 +185,31 @@ def distances(beta: DataFrame) -> DataFrame:
     return out.select(F.col("topic_a").cast("int"), F.col("topic_b").cast("int"), jsd.alias("jsd"))
 
 
-def box_stats(
-    values: DataFrame, group: Sequence[str], value: str = "gamma", accuracy: int | None = None
-) -> DataFrame:
+def box_stats(values: DataFrame, group: Sequence[str], value: str = "gamma") -> DataFrame:
     """Quartiles (linear interpolation), whiskers at 1.5 IQR and outlier counts per group.
 
-    Exact quartiles keep every distinct value of a group in one aggregation
-    buffer. For groups too large for that (a work holding a large share of
-    all documents), pass ``accuracy`` to use mergeable quantile summaries
-    (``percentile_approx``, rank error at most 1/accuracy, values that occur)
-    instead; whiskers and outliers then follow from those quartiles.
+    Null values are left out. All values are numbered in order over range
+    partitions, and each group's quartiles are read off at their places, so no
+    task holds a whole group.
     """
-    if accuracy is None:
-        quartiles = F.percentile(F.col(value), [0.25, 0.5, 0.75])
-    else:
-        quartiles = F.percentile_approx(F.col(value), [0.25, 0.5, 0.75], accuracy)
-    q = values.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("n"),
-        quartiles.alias("_q"),
-    ).select(
-        *group,
-        "n",
-        F.col("_q")[0].alias("q1"),
-        F.col("_q")[1].alias("median"),
-        F.col("_q")[2].alias("q3"),
-    )
+    known = values.select(*group, F.col(value).alias("_v")).filter(F.col("_v").isNotNull())
+    ranked = consecutive_ids(known, [*(F.col(c) for c in group), F.col("_v")], id_col="_id")
+    sizes = ranked.groupBy(*group).agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("n"))
+    placed = ranked.join(sized_broadcast(sizes), list(group)).withColumn("_at", F.col("_id") - F.col("_first"))
+
+    def quartile(share: float):
+        place = (F.col("n") - 1) * share
+        low, weight = F.floor(place), place - F.floor(place)
+        part = F.when(F.col("_at") == low, F.col("_v") * (1 - weight)).when(F.col("_at") == low + 1, F.col("_v") * weight)
+        return F.sum(part)
+
+    q = placed.groupBy(*group, "n").agg(quartile(0.25).alias("q1"), quartile(0.5).alias("median"), quartile(0.75).alias("q3"))
     iqr = F.col("q3") - F.col("q1")
-    bounds = q.withColumn("_lo", F.col("q1") - 1.5 * iqr).withColumn("_hi", F.col("q3") + 1.5 * iqr)
-    v = values.select(*group, F.col(value).alias("_v")).join(bounds.select(*group, "_lo", "_hi"), list(group))
-    inside = (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
+    bounds = q.select(*group, (F.col("q1") - 1.5 * iqr).alias("_lo"), (F.col("q3") + 1.5 * iqr).alias("_hi"))
+    inside = F.col("_v").between(F.col("_lo"), F.col("_hi"))
     # No value lies between a fence and its whisker, so the values outside
     # the whiskers are exactly those outside the fences.
-    whiskers = v.groupBy(*group).agg(
+    whiskers = ranked.join(sized_broadcast(bounds), list(group)).groupBy(*group).agg(
         F.min(F.when(inside, F.col("_v"))).alias("lower"),
         F.max(F.when(inside, F.col("_v"))).alias("upper"),
         F.count_if(~inside).alias("outliers"),

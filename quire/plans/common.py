@@ -18,7 +18,7 @@ from quire.config import ensure_checkpoint_dir, job_dir
 from quire.functions.text import CHAPTER_STRICT
 from quire.operators.lines import annotate_lines, clean_lines, number_lines
 from quire.operators.tokens import tokenize_words
-from quire.operators.wordlists import remove_stop_words, stop_words
+from quire.operators.wordlists import remove_stop_words, sized_broadcast, stop_words
 from quire.sources.tables import Tables
 
 TOKEN_COLUMNS = ["work_id", "line_id", "linenumber", "chapter", "pos", "word"]
@@ -30,9 +30,20 @@ def open_tables(spark: SparkSession, tables_dir: str) -> Tables:
     return Tables(spark, tables_dir)
 
 
-def lines_of(t: Tables) -> DataFrame:
-    """Clean lines: the latest copy of each line of a catalogued work."""
-    return clean_lines(t.book_lines(), t.works_raw())
+def lines_of(t: Tables, work_ids: Sequence[int] | None = None) -> DataFrame:
+    """Clean lines: the latest copy of each line of a catalogued work.
+
+    With ``work_ids``, only lines of these works. Lines without any copy in
+    them are left out before the latest copies are taken, so only these works
+    are shuffled.
+    """
+    copies = t.book_lines()
+    if work_ids is None:
+        return clean_lines(copies, t.works_raw())
+    wanted = F.col("work_id").isin(list(work_ids))
+    ids = copies.filter(wanted).select(F.col("line_id").alias("_id")).distinct()
+    near = copies.join(sized_broadcast(ids), F.col("line_id").eqNullSafe(F.col("_id")), "left_semi")
+    return clean_lines(near, t.works_raw()).filter(wanted)
 
 
 def ordered_input(t: Tables, work_ids: Sequence[int] | None = None) -> DataFrame:
@@ -44,10 +55,7 @@ def ordered_input(t: Tables, work_ids: Sequence[int] | None = None) -> DataFrame
     runs once and both reads scan the checkpoint. A job about some works
     names them, so only their lines are written.
     """
-    lines = lines_of(t).select("line_id", "work_id", "text")
-    if work_ids is not None:
-        lines = lines.filter(F.col("work_id").isin(list(work_ids)))
-    return materialize(lines)
+    return materialize(lines_of(t, work_ids).select("line_id", "work_id", "text"))
 
 
 def numbered_lines(t: Tables, work_ids: Sequence[int] | None = None) -> DataFrame:
@@ -70,7 +78,7 @@ def kept_tokens(t: Tables, heading_pattern: str = CHAPTER_STRICT) -> DataFrame:
     return remove_stop_words(tokens_of(t, heading_pattern), stop_words(t.stop_lists()))
 
 
-def line_words(t: Tables) -> DataFrame:
+def line_words(t: Tables, work_ids: Sequence[int] | None = None) -> DataFrame:
     """Word tokens of the clean lines without line numbers or chapters.
 
     Counting jobs need only (work_id, line_id, pos, word). Skipping the line
@@ -79,7 +87,7 @@ def line_words(t: Tables) -> DataFrame:
     stage after the latest-copy aggregate.
     """
     return tokenize_words(
-        lines_of(t).select("line_id", "work_id", "text"), keep=["work_id", "line_id"]
+        lines_of(t, work_ids).select("line_id", "work_id", "text"), keep=["work_id", "line_id"]
     ).select(*WORD_COLUMNS)
 
 

@@ -105,8 +105,7 @@ def term_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def folds_of(t: Tables, folds: int = 5, seed: int = 1234) -> DataFrame:
-    matrix, _ = matrix_and_vocabulary(t)
-    return dtm.assign_folds(matrix.select(*DOC_KEYS), folds, seed)
+    return dtm.assign_folds(chapter_counts(t).select(*DOC_KEYS).distinct(), folds, seed)
 
 
 def assign_folds(spark: SparkSession, tables_dir: str, folds: int = 5, seed: int = 1234) -> DataFrame:

@@ -237,18 +237,14 @@ def discriminant_axes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lda_clf.axes(materialize(lda_clf.fit(train, FEATURES)), len(FEATURES))
 
 
-def gamma_box_stats(spark: SparkSession, tables_dir: str, accuracy: int | None = None) -> DataFrame:
-    """Box-plot statistics of topic proportions per work and topic.
-
-    Quartiles are exact by default; ``accuracy`` switches to quantile
-    summaries for works with very many chapters.
-    """
+def gamma_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Box-plot statistics of topic proportions per work and topic."""
     gamma = _standin(open_tables(spark, tables_dir))[2]
-    return tp.box_stats(gamma, ["work_id", "topic"], accuracy=accuracy)
+    return tp.box_stats(gamma, ["work_id", "topic"])
 
 
 def _prevalence(m: StandinModel) -> DataFrame:
-    return tp.prevalence(m.gamma, m.matrix.select(*KEYS, "length"), KEYS)
+    return tp.prevalence(m.gamma, m.counts.groupBy(*KEYS).agg(F.sum("n").alias("length")), KEYS)
 
 
 def topic_prevalence(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -257,11 +253,9 @@ def topic_prevalence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _relevance(m: StandinModel, lam: float = 0.6) -> DataFrame:
-    # Each term's corpus share: the vocabulary already carries every term's
-    # total, so the matrix is not rebuilt and exploded for it.
-    vocab = m.vocabulary
-    total = vocab.agg(F.sum("total")).first()[0]
-    pw = vocab.select("term", (F.col("total") / F.lit(float(total))).alias("pw"))
+    totals = m.counts.groupBy(F.col("word").alias("term")).agg(F.sum("n").alias("total"))
+    total = m.counts.agg(F.sum("n")).first()[0]
+    pw = totals.select("term", (F.col("total") / F.lit(float(total or 0))).alias("pw"))
     return tp.relevance(m.beta, _prevalence(m), pw, lam)
 
 

@@ -137,8 +137,9 @@ def test_word_vectors_follow_shared_contexts(spark):
         b = rnd.choice(["car", "bus"])
         sentences.append(["a", b, "needs", "fuel", "and", "roads"])
     df = spark.createDataFrame([(s,) for s in sentences], "words array<string>")
-    model = ml.fit_word2vec(df, dimension=20, window=2, min_count=5, seed=7, partitions=1)
-    vectors = ml.embedding_table(model)
+    vectors = ml.context_vectors(df, dimension=20, window=2, min_count=5, seed=7)
+    again = ml.context_vectors(df.repartition(3), dimension=20, window=2, min_count=5, seed=7)
+    assert {(r.word, *r.vector) for r in vectors.collect()} == {(r.word, *r.vector) for r in again.collect()}
     assert all(len(r.vector) == 20 and all(math.isfinite(x) for x in r.vector) for r in vectors.collect())
     near = ml.nearest_words(vectors, ["cat"], n=3).collect()
     sims = {r.word: r.similarity for r in ml.nearest_words(vectors, ["cat"], n=20).collect()}

@@ -144,14 +144,12 @@ def test_line_and_paragraph_tokenizers(spark):
     assert paras == ["First line\r\nsecond line", "Third para\nstill third"]
 
 
-def test_box_stats_exact_and_summarised_agree_on_small_groups(spark):
+def test_box_stats_of_small_groups(spark):
     from quire.operators.topics import box_stats
 
-    rows = [("a", float(v)) for v in [1, 2, 3, 4, 5, 6, 7, 8, 100]] + [("b", 0.5), ("b", None)]
-    df = spark.createDataFrame(rows, "g string, gamma double").filter(F.col("gamma").isNotNull())
-    exact = {r.g: r for r in box_stats(df, ["g"]).collect()}
-    approx = {r.g: r for r in box_stats(df, ["g"], accuracy=10000).collect()}
-    assert (exact["a"].q1, exact["a"].median, exact["a"].q3) == (3.0, 5.0, 7.0)
-    assert (exact["a"].lower, exact["a"].upper, exact["a"].outliers) == (1.0, 8.0, 1)
-    assert (approx["a"].q1, approx["a"].median, approx["a"].q3) == (3.0, 5.0, 7.0)
-    assert approx["a"].outliers == 1 and exact["b"].n == 1
+    rows = [("a", float(v)) for v in [1, 2, 3, 4, 5, 6, 7, 8, 100]] + [("b", 0.5), ("b", None), ("c", 2.0), ("c", 2.0), ("c", 4.0), ("c", 8.0)]
+    got = {r.g: r for r in box_stats(spark.createDataFrame(rows, "g string, gamma double"), ["g"]).collect()}
+    assert (got["a"].q1, got["a"].median, got["a"].q3) == (3.0, 5.0, 7.0)
+    assert (got["a"].lower, got["a"].upper, got["a"].outliers) == (1.0, 8.0, 1)
+    assert (got["b"].n, got["b"].q1, got["b"].median, got["b"].q3) == (1, 0.5, 0.5, 0.5)
+    assert (got["c"].q1, got["c"].median, got["c"].q3) == (2.0, 3.0, 5.0)
