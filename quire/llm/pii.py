@@ -1,8 +1,10 @@
 """Personal data spans by weak supervision.
 
 Strict patterns find what is certain: e-mail and IP addresses, payment cards
-with a valid check digit, international phone numbers. A looser pattern finds
-further candidates: digit groups that no strict pattern took, and long keys in
+with a valid check digit, international phone numbers. Numbers that stand side by side
+hide each other from those patterns, so cards and phone numbers are also looked
+for at every digit group of what the patterns left. A looser pattern finds
+further candidates: digit groups that nothing else took, and long keys in
 quotes. No one has labelled those, so several weak labelers vote on every
 candidate: its form, its check digit, a word list before it, and the signs
 around it. Expectation-maximisation over the counts of vote patterns in the
@@ -33,6 +35,7 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+DIGITS = re.compile(r"[0-9]+")
 SECRET = re.compile(r"(?<=[\"'])[A-Za-z0-9+/_=-]{20,}(?=[\"'])")
 
 # Words that announce personal data, in the languages of the corpus.
@@ -41,6 +44,8 @@ ANNOUNCING = frozenset(
     "token visa compte carte téléphone konto karte telefon handy cuenta tarjeta teléfono".split()
 )
 VOTERS = ("form", "check", "words", "signs")
+# In place of a vote pattern: found by its own digits, whatever the votes.
+CERTAIN = -1
 
 
 def digits_of(span: str) -> str:
@@ -77,18 +82,106 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     return out
 
 
+def without(text: str, spans: list[tuple[int, int, int]]) -> str:
+    """The text with line feeds in place of the spans, so that all else keeps its place."""
+    out, done = [], 0
+    for _, start, end in sorted(spans, key=lambda s: s[1]):
+        if end > done:
+            out += [text[done:start], "\n" * (end - max(start, done))]
+            done = end
+    return "".join([*out, text[done:]]) if out else text
+
+
+def cards_beside(text: str) -> list[tuple[int, int, int]]:
+    """Cards made of whole digit groups, at any group of a run of numbers.
+
+    Only the last group of a card has fewer than four digits; without that
+    rule, most of any table of small numbers would hold a valid check digit.
+    Cards may overlap: which of two is meant can't be told.
+    """
+    out = []
+    for run in CARD.finditer(text):
+        if run.end() - run.start() < 16:
+            continue
+        groups = [m.span() for m in DIGITS.finditer(text, *run.span())]
+        for first, (start, _) in enumerate(groups):
+            size, card = 0, None
+            for k in range(first, len(groups)):
+                size += groups[k][1] - groups[k][0]
+                if size > 19:
+                    break
+                if size >= 16 and luhn(digits_of(text[start : groups[k][1]])):
+                    card = (2, start, groups[k][1])
+                if groups[k][1] - groups[k][0] < 4:
+                    break
+            if card:
+                out.append(card)
+    return out
+
+
+def phones_beside(text: str) -> list[tuple[int, int, int]]:
+    """International phone numbers that other numbers follow: as many digit groups as one can have."""
+    out = []
+    for run in PHONE.finditer(text) if "+" in text else ():
+        size, end = 0, 0
+        for group in DIGITS.finditer(text, *run.span()):
+            if size + len(group[0]) > 15:
+                break
+            size, end = size + len(group[0]), group.end()
+        if size >= 8:
+            out.append((3, run.start(), end))
+    return out
+
+
+def number_spans(text: str) -> Iterator[tuple[int, int]]:
+    """Runs of digit groups with 7 to 19 digits; longer runs in pieces of that size.
+
+    Where hyphens join groups, a piece ends at a space if it can. A last piece
+    that is too short reaches back into the one before.
+    """
+    for run in CARD.finditer(text):
+        if run.end() - run.start() < 7:
+            continue
+        groups = [m.span() for m in DIGITS.finditer(text, *run.span())]
+        sizes = [b - a for a, b in groups]
+        first = 0
+        while first < len(groups):
+            size, last, space = 0, first, 0
+            while last < len(groups) and size + sizes[last] <= 19:
+                size += sizes[last]
+                last += 1
+                if size >= 7 and text[groups[last - 1][1] : groups[last - 1][1] + 1] == " ":
+                    space = last
+            if last == first:  # more digits than any number has
+                first += 1
+                continue
+            if last < len(groups) and space and "-" in text[groups[first][0] : groups[space - 1][1]]:
+                size, last = sum(sizes[first:space]), space
+            begin = first
+            while size < 7 and begin and size + sizes[begin - 1] <= 19:
+                begin -= 1
+                size += sizes[begin]
+            if size >= 7:
+                yield groups[begin][0], groups[last - 1][1]
+            first = last
+
+
 def candidates(text: str, taken: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int, int]]:
     """Further spans that may be personal: (kind, start, end, pattern).
 
     ``pattern`` packs the votes (0 against, 1 silent, 2 for), the kind and
-    the size class into one number. A candidate meets no certain span.
+    the size class into one number, or is CERTAIN. Numbers meet no span of
+    ``taken``; secrets may hold one, but lie in none.
     """
-    ends = sorted((a, b) for _, a, b in taken)
-    found = [(4, *m.span()) for m in CARD.finditer(text) if m.end() - m.start() >= 7 and 7 <= len(digits_of(m[0])) <= 19]
-    found += [(5, *m.span()) for m in SECRET.finditer(text)] if '"' in text or "'" in text else []
+    untaken = without(text, taken)
+    cards = cards_beside(untaken)
+    rest = without(untaken, cards)
+    phones = phones_beside(rest)
+    unnamed = without(rest, phones)
+    yield from ((*span, CERTAIN) for span in cards + phones)
+    found = [(4, a, b) for a, b in number_spans(rest) if unnamed[a:b].strip("\n")]
+    found += [(5, *m.span()) for m in SECRET.finditer(text) if untaken[m.start() : m.end()].strip("\n")] if '"' in text or "'" in text else []
     for kind, start, end in found:
-        if any(a < end and start < b for a, b in ends):
-            continue
         span, before = text[start:end], text[max(0, start - 30) : start]
         digits = digits_of(span)
         announced = any(w in ANNOUNCING for w in re.findall(r"[^\W\d_]+", before.lower())[-3:])
@@ -159,7 +252,7 @@ def personal_patterns(patterns: np.ndarray, counts: np.ndarray, sure: float = 0.
 
 def learned_patterns(found: DataFrame) -> list[int]:
     """The vote patterns that are personal data, from the candidates of a whole corpus."""
-    table = found.select(F.explode("more").alias("s")).groupBy("s.pattern").agg(F.count(F.lit(1)).alias("n")).orderBy("pattern").toPandas()
+    table = found.select(F.explode("more").alias("s")).filter(F.col("s.pattern") != CERTAIN).groupBy("s.pattern").agg(F.count(F.lit(1)).alias("n")).orderBy("pattern").toPandas()
     return personal_patterns(table["pattern"].to_numpy(np.int64), table["n"].to_numpy(float))
 
 
@@ -172,7 +265,7 @@ def personal_spans(documents: DataFrame) -> DataFrame:
     found = stored(scanned(documents))
     chosen = learned_patterns(found)
     plain = lambda spans: F.array_sort(F.transform(spans, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))))
-    kept = F.filter("more", lambda s: s["pattern"].isin(chosen)) if chosen else F.slice("more", 1, 0)
+    kept = F.filter("more", lambda s: s["pattern"].isin(CERTAIN, *chosen))
     return found.select("doc_id", plain(F.col("base")).alias("base"), plain(F.concat("base", kept)).alias("spans"))
 
 
@@ -194,7 +287,7 @@ def redacted(text: str, spans: list[tuple[int, int, int]]) -> str:
 
 def redact(documents: DataFrame) -> DataFrame:
     """The same rows with all personal data taken out of ``text``. A null text stays null."""
-    chosen = set(learned_patterns(scanned(documents)))
+    chosen = {CERTAIN, *learned_patterns(scanned(documents))}
 
     @F.arrow_udf("string")
     def cleaned(column: pa.Array) -> pa.Array:

@@ -233,6 +233,30 @@ def test_personal_data_is_found_and_taken_out(spark, odd, empty):
     assert pii.personal_spans(empty).count() == 0
 
 
+def test_numbers_beside_other_numbers_are_found(spark):
+    # Made-up phone numbers and well-known test card numbers.
+    cards = ["4111111111111111", "5500 0000 0000 0004", "6011-0000-0000-0004", "4111 1111 1111 1111"]
+    phone = "+1 (826) 555-4081"
+    texts = [f"a {x} {y} b" for x, y in itertools.permutations(cards, 2)] + [f"a {' '.join(cards * 50)} b", f"a {cards[0]} 123 b"]
+    texts += [f"a {phone} 190.137.223.204 b", f"a {phone} {cards[1]} b", f"a 10.0.0.30 {cards[0]} {phone} {phone} b"]
+    found = [r.text for r in pii.redact(documents(spark, texts)).orderBy("doc_id").collect()]
+    assert not [t for t in found if re.search("[0-9]{4}", t)]
+    assert found[14] == "a [phone] [ip] b" and found[16] == "a [ip] [card] [phone] [phone] b"
+    spans = pii.personal_spans(documents(spark, texts[14:15])).select(pii.written("base"), pii.written("spans")).first()
+    assert tuple(spans) == ("ip:20:35", "ip:20:35,phone:2:19")
+
+
+def test_long_runs_of_numbers_are_put_to_the_vote_whole():
+    # Made-up phone numbers.
+    numbers = [f"826-555-{k:04}" for k in range(40)]
+    for text in (" ".join(numbers), " ".join(numbers).replace("-", " "), "555-0199 555-0123 555-0145", "12345678901234567890 1234567 1234567890123456 12"):
+        spans = list(pii.number_spans(text))
+        assert all(7 <= len(pii.digits_of(text[a:b])) <= 19 for a, b in spans)
+        covered = {k for a, b in spans for k in range(a, b)}
+        assert all(m[0] == "12345678901234567890" or covered.issuperset(range(*m.span())) for m in re.finditer("[0-9]+", text))
+    assert [" ".join(numbers)[a:b] for a, b in pii.number_spans(" ".join(numbers))] == numbers
+
+
 def test_reply_trees_become_ranked_conversations(spark):
     # Made-up chat turns: a tree of two branches, a circle, and a message whose parent is missing.
     rows = [
