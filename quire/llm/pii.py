@@ -4,10 +4,10 @@ Strict patterns find what is certain: e-mail and IP addresses, payment cards
 with a valid check digit, international phone numbers. Numbers that stand side by side
 hide each other from those patterns, so cards and phone numbers are also looked
 for at every digit group of what the patterns left. A looser pattern finds
-further candidates: digit groups that nothing else took, and long keys in
-quotes. No one has labelled those, so several weak labelers vote on every
-candidate: its form, its check digit, a word list before it, and the signs
-around it. Expectation-maximisation over the counts of vote patterns in the
+further candidates: digit groups that nothing else took, and long keys with
+or without quotes. No one has labelled those, so several weak labelers vote on
+every candidate: its form, its check digit or quotes, a word list before it, and
+the signs around it. Expectation-maximisation over the counts of vote patterns in the
 whole corpus estimates how reliable each labeler is and how likely each pattern
 is personal; a logistic classifier trained on these odds, which also sees the
 candidate's kind and size, makes the decision.
@@ -36,14 +36,17 @@ IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGITS = re.compile(r"[0-9]+")
-SECRET = re.compile(r"(?<=[\"'])[A-Za-z0-9+/_=-]{20,}(?=[\"'])")
+# All that stands between quotes; elsewhere "=" parts a key from its name, or fills it up at the end.
+SECRET = re.compile(r"(?<=[\"'])[A-Za-z0-9+/_=-]{20,}(?=[\"'])|(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}")
+# Letters and digits in one piece, unlike the words and dates of a path.
+MIXED = re.compile(r"[A-Za-z][0-9]|[0-9][A-Za-z]")
 
 # Words that announce personal data, in the languages of the corpus.
 ANNOUNCING = frozenset(
     "account api bank call card cell code contact credit fax iban id key mobile number pass passport password phone secret ssn tel telephone "
     "token visa compte carte téléphone konto karte telefon handy cuenta tarjeta teléfono".split()
 )
-VOTERS = ("form", "check", "words", "signs")
+VOTERS = ("form", "check or quotes", "words", "signs")
 # In place of a vote pattern: found by its own digits, whatever the votes.
 CERTAIN = -1
 
@@ -166,6 +169,10 @@ def number_spans(text: str) -> Iterator[tuple[int, int]]:
             first = last
 
 
+def quoted(text: str, start: int, end: int) -> bool:
+    return text[max(0, start - 1) : start] in ('"', "'") and text[end : end + 1] in ('"', "'")
+
+
 def candidates(text: str, taken: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int, int]]:
     """Further spans that may be personal: (kind, start, end, pattern).
 
@@ -180,7 +187,7 @@ def candidates(text: str, taken: list[tuple[int, int, int]]) -> Iterator[tuple[i
     unnamed = without(rest, phones)
     yield from ((*span, CERTAIN) for span in cards + phones)
     found = [(4, a, b) for a, b in number_spans(rest) if unnamed[a:b].strip("\n")]
-    found += [(5, *m.span()) for m in SECRET.finditer(text) if untaken[m.start() : m.end()].strip("\n")] if '"' in text or "'" in text else []
+    found += [(5, *m.span()) for m in SECRET.finditer(text) if untaken[m.start() : m.end()].strip("\n") and (quoted(text, *m.span()) or MIXED.search(m[0]))]
     for kind, start, end in found:
         span, before = text[start:end], text[max(0, start - 30) : start]
         digits = digits_of(span)
@@ -188,7 +195,7 @@ def candidates(text: str, taken: list[tuple[int, int, int]]) -> Iterator[tuple[i
         mixed = any(c.isdigit() for c in span) and any(c.isalpha() for c in span)
         votes = (
             2 if (mixed if kind == 5 else re.fullmatch(r"[0-9]{2,4}([ -][0-9]{2,4}){2,}", span)) else 0,
-            1 if kind == 5 else 2 if luhn(digits) else 0,
+            (2 if quoted(text, start, end) else 1) if kind == 5 else 2 if luhn(digits) else 0,
             2 if announced else 0,
             2 if before.rstrip("\"' ")[-1:] in ("=", ":", "#") else 0 if before[-1:] in (".", ",", "$", "€") else 1,
         )

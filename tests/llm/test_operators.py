@@ -246,6 +246,14 @@ def test_numbers_beside_other_numbers_are_found(spark):
     assert tuple(spans) == ("ip:20:35", "ip:20:35,phone:2:19")
 
 
+def test_keys_without_quotes_are_found(spark):
+    # Made-up keys in made-up settings, and addresses of made-up pages.
+    keys = [f'{zlib.crc32(bytes([k])):08x}{"0a1b2c3d" * 4}' for k in range(20)]
+    texts = [f"export API_KEY={k}\nnext" for k in keys] + [f"see https://example.org/blog/2024/windows{k}-install-guide-for-all now" for k in range(20)]
+    found = [r.text for r in pii.redact(documents(spark, texts)).orderBy("doc_id").collect()]
+    assert found == ["export API_KEY=[secret]\nnext"] * 20 + texts[20:]
+
+
 def test_long_runs_of_numbers_are_put_to_the_vote_whole():
     # Made-up phone numbers.
     numbers = [f"826-555-{k:04}" for k in range(40)]
