@@ -75,11 +75,13 @@ def conversations_of(messages: DataFrame, best: int | None = None) -> DataFrame:
     model is trained to say: the assistant's texts. A path's score is the sum
     of its messages'; ties go to the leaf of the smaller node. Null texts and
     roles are empty, null scores 0, and a message whose parent is missing is
-    a root. Of rows with the same node one is kept.
+    a root. Of rows with the same node one is kept. Messages without a conv_id
+    are one tree of their own.
     """
     empty = F.lit("")
+    # Joins never match null, but they do match structs that hold one.
     nodes = messages.select(
-        "conv_id", "node", "parent", F.coalesce("score", F.lit(0.0)).alias("score"), F.coalesce("role", empty).alias("role"), F.coalesce("text", empty).alias("text")
+        F.struct("conv_id").alias("conv_id"), "node", "parent", F.coalesce("score", F.lit(0.0)).alias("score"), F.coalesce("role", empty).alias("role"), F.coalesce("text", empty).alias("text")
     )
     nodes = runs(nodes.dropDuplicates(["conv_id", "node"]))
     of_run = nodes.groupBy("conv_id", "run").agg(F.sum("score").alias("score"), F.max("node").alias("leaf"), F.max(F.when(F.col("node") == F.col("run"), F.col("parent"))).alias("parent"))
@@ -113,7 +115,7 @@ def conversations_of(messages: DataFrame, best: int | None = None) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("level", "step", "turn", "role", (F.col("end") - F.char_length("turn") + F.col("head")).alias("start"), "body"))).alias("turns")
     )
     loss = F.transform(F.filter("turns", lambda t: t["role"] == "assistant"), lambda t: F.struct(t["start"].cast("int").alias("start"), t["body"].alias("length")))
-    return written.select("conv_id", "rank", "score", F.array_join(F.transform("turns", lambda t: t["turn"]), "").alias("formatted"), loss.alias("loss"))
+    return written.select("conv_id.conv_id", "rank", "score", F.array_join(F.transform("turns", lambda t: t["turn"]), "").alias("formatted"), loss.alias("loss"))
 
 
 def read_back(formatted: Column) -> Column:

@@ -266,10 +266,11 @@ def test_long_runs_of_numbers_are_put_to_the_vote_whole():
 
 
 def test_reply_trees_become_ranked_conversations(spark):
-    # Made-up chat turns: a tree of two branches, a circle, and a message whose parent is missing.
+    # Made-up chat turns: a tree of two branches, a circle, a message whose parent is missing, and a tree without an id.
     rows = [
         (1, 1, None, 1.0, "user", "q"), (1, 2, 1, 2.0, "assistant", "a"), (1, 3, 1, 5.0, "assistant", "b</turn>\n### x: ###\\"), (1, 4, 2, 9.0, "user", "c"),
         (1, 5, 4, None, "assistant", "d"), (1, 6, 3, 0.0, None, None), (2, 1, 2, 0.0, "user", "loop"), (2, 2, 1, 0.0, "user", "loop"), (3, 5, 9, 1.0, "us:er", "alone"),
+        (None, 1, None, 1.0, "user", "who"), (None, 2, 1, 1.0, "assistant", "me"), (None, 3, 1, 0.0, "assistant", "you"),
     ]
     messages = spark.createDataFrame(rows, "conv_id long, node long, parent long, score double, role string, text string")
     made = chat.conversations_of(messages).withColumn("turns", chat.read_back(F.col("formatted"))).withColumn("said", chat.trained_text(F.col("formatted"), F.col("loss")))
@@ -278,8 +279,10 @@ def test_reply_trees_become_ranked_conversations(spark):
         (1, 1): ([("user", "q"), ("assistant", "a"), ("user", "c"), ("assistant", "d")], "ad", 12.0),
         (1, 2): ([("user", "q"), ("assistant", "b</turn>\n### x: ###\\"), ("", "")], "b</turn>\n### x: ###\\", 6.0),
         (3, 1): ([("us:er", "alone")], "", 1.0),
+        (None, 1): ([("user", "who"), ("assistant", "me")], "me", 2.0),
+        (None, 2): ([("user", "who"), ("assistant", "you")], "you", 1.0),
     }
-    assert chat.conversations_of(messages, best=1).count() == 2
+    assert chat.conversations_of(messages, best=1).count() == 3
     assert chat.conversations_of(messages.limit(0)).count() == 0
 
 
