@@ -8,16 +8,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.llm.decontaminate import contaminated
+from quire.llm.infilling import infilled, restored
 from quire.llm.language_id import fit_languages, predict_languages
 from quire.llm.near_dedup import near_duplicates
 from quire.llm.packing import pack_documents
 from quire.llm.pii import BASE_KINDS, KINDS, personal_spans, written
 from quire.llm.quality import fit_quality, quality_score
+from quire.llm.resampling import resampled
 from quire.llm.sampling import remainder
 from quire.llm.sharding import shard_of, slots
 from quire.llm.storage import stored
 from quire.llm.toxicity import fit_toxicity, toxicity_score
 from quire.llm.vector_search import top_scores
+from quire.llm.warc import archived_pages
 
 # Least score of a text that is kept as good.
 GOOD_QUALITY = 0.3
@@ -109,3 +112,23 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every benchmark item that a document holds, whole but for a few changed words."""
     return contaminated(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def infilled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document in a form that teaches filling in the middle: its cuts, and digests of the form and of the text rebuilt from it."""
+    forms = infilled(table(spark, tables_dir, "documents"))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return forms.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        digest(F.col("output")).alias("output_sha256"), digest(restored("output", "form")).alias("restored_sha256"),
+    )
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn so that their words resemble the benchmark's; all documents with weight and rank."""
+    return resampled(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All pages, written to web archives and read back from them."""
+    return archived_pages(table(spark, tables_dir, "pages"))
