@@ -115,10 +115,11 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> None:
     digest = base32_sha1(payload)
     rows = pages.select("page_id", "url", payload.alias("payload"), digest.alias("digest"), F.concat_ws(":", "page_id", digest).alias("key"))
     known = stored(rows.select("page_id", "digest", "key", F.octet_length("payload").cast("long").alias("payload_bytes")))
-    archives = 1 + (known.agg(F.sum("payload_bytes")).first()[0] or 0) // ARCHIVE_BYTES
-    linked = rows.repartition(archives, "key").join(first_copies(known, least_bytes), "key", "left")
+    mean = known.agg(F.avg("payload_bytes")).first()[0] or 0.0
+    # Of known size once stored: few later copies are broadcast, and no payload is shuffled for them.
+    linked = rows.join(stored(first_copies(known, least_bytes)), "key", "left")
     packed = records(linked, datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")).select(members("record").cast("string").alias("value"))
-    packed.write.option("lineSep", "\0").text(folder)
+    packed.write.option("lineSep", "\0").option("maxRecordsPerFile", int(ARCHIVE_BYTES / (mean + 1000)) + 1).text(folder)
 
 
 class Damaged(Exception):
