@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quire.llm.storage import stored
 from quire.llm.text_bytes import SLICE_BYTES
 from quire.operators.ordinals import consecutive_ids
 
@@ -131,7 +132,7 @@ def resampled(documents: DataFrame, target: DataFrame, percent: int = 25, least_
     documents of their own; such ties fall either way.
     """
     gains = bucket_gains(bucket_counts(documents), bucket_counts(target))
-    scored = weighed(documents, gains).withColumn("score", F.col("weight") + noise("doc_id", seed)).withColumn("fits", F.col("n_words") >= least_words)
+    scored = stored(weighed(documents, gains)).withColumn("score", F.col("weight") + noise("doc_id", seed)).withColumn("fits", F.col("n_words") >= least_words)
     order = [F.col("fits").desc(), F.col("score").desc(), F.col("doc_id")]
     placed = consecutive_ids(scored, order, id_col="place")
     drawn = placed.agg(F.count_if("fits")).first()[0] * percent // 100
