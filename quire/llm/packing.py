@@ -13,8 +13,9 @@ sequences partly filled at its end, a share that a group's size keeps small.
 
 from __future__ import annotations
 
+import re
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
@@ -25,64 +26,87 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quire.llm.storage import stored
+from quire.llm.text_bytes import SLICE_BYTES, slices
 
 SEQUENCE_TOKENS = 2048
 GROUP_PIECES = 1 << 17
-KNOWN_WORDS = 3 << 19
-TEXTS_AT_ONCE = 500
+# Words in a generation; at some 200 bytes each, two take about 60 MB.
+KNOWN_WORDS = 150_000
 MARKS = ".,;:!?()\"-*#$%&|"
 SEPARATOR = "~"
+BLANK = re.compile("[ \n]")
+
+
+def stretches(text: str, size: int = SLICE_BYTES) -> Iterator[str]:
+    """A text cut at blanks after at least ``size`` characters each."""
+    at = 0
+    while at < len(text):
+        blank = BLANK.search(text, at + size)
+        end = blank.start() if blank else len(text)
+        yield text[at:end]
+        at = end + 1
 
 
 class WordTokens:
-    """Token ids of texts, with the ids of each word kept for the next time it comes.
+    """Token ids of texts, with the ids of common words kept for the next time they come.
 
     Tokenizers of this kind never join signs over white space or letters with
     punctuation, so a text's ids are those of its words in turn, and a word's
     are those of its letters and of the marks behind them. New words are
     tokenised many at once, with a separator between them. Texts in which a
     special token is spelled out go to the tokenizer whole.
+
+    Two generations of words are kept. When the younger is full it becomes the
+    older, and words of the former older one that haven't come again are forgotten.
     """
 
     def __init__(self, file: str):
         self.tokenizer = Tokenizer.from_file(file)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         (self.separator,) = self.tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32).tobytes()
 
-    def learn(self, words: Iterable[str]) -> None:
-        if len(self.known) + len(self.parts) > KNOWN_WORDS:
-            self.known.clear()
-            self.parts.clear()
+    def recall(self, words: set[str]) -> list[str]:
+        """Bring known words to the younger generation; the others are returned."""
+        missing = words - self.recent.keys()
+        known = missing & self.older.keys()
+        self.recent.update((w, self.older[w]) for w in known)
+        return list(missing - known)
+
+    def learn(self, words: set[str]) -> None:
+        """See to it that the younger generation holds all these words."""
+        if len(self.recent) > KNOWN_WORDS:
+            self.recent, self.older = {}, self.recent
+        new = self.recall(words)
         split = []
-        for word in words:
+        for word in new:
             letters = word.rstrip(MARKS)
-            # A capital sigma's small form depends on its place in the word.
-            split.append((letters.lower(), word[len(letters) :]) if letters.isalpha() and "Σ" not in letters else (word, ""))
-        new = [p for p in {p for pair in split for p in pair} if p not in self.parts and SEPARATOR not in p]
-        ids = self.whole(f" {SEPARATOR} ".join(new))
+            small = letters.lower()
+            # Some small forms end in a sign that the marks would join, a capital sigma's depends on its
+            # place, and the tokenizer may not know the letters of younger alphabets.
+            plain = small.isalpha() and (small.isascii() or max(small) < "\u0500" and "Σ" not in letters)
+            split.append((small, word[len(letters) :]) if plain else (word, ""))
+        parts = [p for p in self.recall({p for pair in split for p in pair}) if SEPARATOR not in p]
+        ids = self.whole(f" {SEPARATOR} ".join(parts))
         low = 0
-        for part, high in zip(new, [*(np.flatnonzero(np.frombuffer(ids, np.uint32) == self.separator) * 4).tolist(), len(ids)]):
-            self.parts[part] = ids[low:high]
+        for part, high in zip(parts, [*(np.flatnonzero(np.frombuffer(ids, np.uint32) == self.separator) * 4).tolist(), len(ids)]):
+            self.recent[part] = ids[low:high]
             low = high + 4
-        for word, (letters, marks) in zip(words, split):
-            self.known[word] = self.parts[letters] + self.parts[marks] if letters in self.parts else self.whole(word)
+        for word, (letters, marks) in zip(new, split):
+            if word not in self.recent:
+                self.recent[word] = self.recent[letters] + self.recent[marks] if letters in self.recent else self.whole(word)
 
     def ids(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit numbers."""
+        """Each text's ids as little-endian unsigned 32-bit numbers. A long text alone is read in stretches."""
+        if len(texts) == 1 and len(texts[0]) > 2 * SLICE_BYTES:
+            return [b"".join(self.ids([part])[0] for part in stretches(texts[0]))]
         split = [None if any(s in text for s in self.special) else text.replace("\n", " ").split(" ") for text in texts]
-        every = set().union(*filter(None, split))
-        new = [word for word in every if word not in self.known]
-        if new:
-            before = len(self.known)
-            self.learn(new)
-            if len(self.known) < before:  # the store was full and began anew
-                self.learn([word for word in every if word not in self.known])
-        return [self.whole(text) if words is None else b"".join(map(self.known.__getitem__, words)) for text, words in zip(texts, split)]
+        self.learn(set().union(*filter(None, split)))
+        return [self.whole(text) if words is None else b"".join(map(self.recent.__getitem__, words)) for text, words in zip(texts, split)]
 
 
 @cache
@@ -102,8 +126,8 @@ def tokenised(documents: DataFrame, tokenizer_file: str, ids: bool = False, end:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, last = word_tokens(tokenizer_file), np.array([end], np.uint32).tobytes()
         for batch in batches:
-            for low in range(0, len(batch), TEXTS_AT_ONCE):
-                part = batch.slice(low, TEXTS_AT_ONCE)
+            for low, _, offsets in slices(batch.column("text")):
+                part = batch.slice(low, len(offsets) - 1)
                 rows: list[tuple] = []
                 for row, found in enumerate(tokens.ids([t or "" for t in part.column("text").to_pylist()])):
                     found += last

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.llm.storage import stored
+from quire.llm.text_bytes import slices
 
 KINDS = ("email", "ip", "card", "phone", "number", "secret")
 BASE_KINDS = 4
@@ -211,14 +212,15 @@ def scanned(documents: DataFrame) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         span = pa.struct([("kind", pa.int32()), ("start", pa.int32()), ("end", pa.int32()), ("pattern", pa.int32())])
         for batch in batches:
-            base, more = [], []
-            for text in batch.column("text"):
-                text = text.as_py() or ""
-                spans = base_spans(text)
-                base.append([(*s, -1) for s in spans])
-                more.append(list(candidates(text, spans)))
-            named = lambda rows: pa.array([[dict(zip(("kind", "start", "end", "pattern"), s)) for s in r] for r in rows], pa.list_(span))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), named(base), named(more)], ["doc_id", "base", "more"])
+            for low, _, offsets in slices(batch.column("text")):
+                part, base, more = batch.slice(low, len(offsets) - 1), [], []
+                for text in part.column("text"):
+                    text = text.as_py() or ""
+                    spans = base_spans(text)
+                    base.append([(*s, -1) for s in spans])
+                    more.append(list(candidates(text, spans)))
+                named = lambda rows: pa.array([[dict(zip(("kind", "start", "end", "pattern"), s)) for s in r] for r in rows], pa.list_(span))
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), named(base), named(more)], ["doc_id", "base", "more"])
 
     key = documents.schema["doc_id"].dataType.simpleString()
     spans = "array<struct<kind:int,start:int,end:int,pattern:int>>"
@@ -298,12 +300,14 @@ def redact(documents: DataFrame) -> DataFrame:
 
     @F.arrow_udf("string")
     def cleaned(column: pa.Array) -> pa.Array:
-        out = []
-        for text in column.to_pylist():
-            if text:
-                base = base_spans(text)
-                text = redacted(text, base + [(k, a, b) for k, a, b, pattern in candidates(text, base) if pattern in chosen])
-            out.append(text)
-        return pa.array(out, pa.string())
+        out = [pa.array([], pa.string())]
+        for low, _, offsets in slices(column):
+            texts = column.slice(low, len(offsets) - 1).to_pylist()
+            for k, text in enumerate(texts):
+                if text:
+                    base = base_spans(text)
+                    texts[k] = redacted(text, base + [(kind, a, b) for kind, a, b, pattern in candidates(text, base) if pattern in chosen])
+            out.append(pa.array(texts, pa.string()))
+        return pa.concat_arrays(out)
 
     return documents.withColumn("text", cleaned("text"))

@@ -196,6 +196,23 @@ def test_packing_keeps_every_token_in_place(spark, odd, empty):
     assert packing.pack_documents(empty, TOKENIZER).count() == 0
 
 
+def test_ids_are_the_tokenizers_own():
+    if not os.path.exists(TOKENIZER):
+        pytest.skip("set TOKENIZER_DIR to the folder with the tokenizer files")
+    r, words = random.Random(3), packing.WordTokens(TOKENIZER)
+    signs = ["abcABC'st.,;:!?()\"-*#$%&|~ \n", "İıŞşĞğÉéÈΣσςßŉ .,'", "\u0327\u0301\u0307aeiAEI., \n"]
+    for _ in range(20):
+        texts = ["VALİSİ, x"]
+        for _ in range(1000):
+            # Signs of one kind, or any characters between blanks.
+            some = r.choice([*signs, [chr(r.choice([r.randrange(0x20, 0x3000), r.randrange(0xE000, 0x1FFFF)])) for _ in range(9)] + [" ", ","]])
+            texts.append("".join(r.choice(some) for _ in range(r.randrange(14))))
+        want = words.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in words.ids(texts)] == [w.ids for w in want]
+    text = "VALİSİ, x y\nz <|endoftext|> " * 200_000
+    assert np.frombuffer(words.ids([text])[0], "<u4").tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_wastes_little():
     lengths = np.random.default_rng(4).integers(1, 2049, 5000)
     sequence, offset = packing.pack(lengths)
