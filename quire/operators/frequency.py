@@ -100,3 +100,53 @@ def first_appearance(tokens: DataFrame) -> DataFrame:
         F.col("f.chapter").alias("chapter"),
         "uses",
     )
+
+
+def distinctive_words(counts: DataFrame, k: int = 10) -> DataFrame:
+    """Each work's words of highest tf-idf, ties kept: (work_id, word, n, tf_idf, rank).
+
+    ``counts`` has work_id, word and n, and is read several times.
+    """
+    works = counts.groupBy("work_id").agg(F.sum("n").alias("_tokens"))
+    used = counts.groupBy("word").agg(F.count(F.lit(1)).alias("_works"))
+    weight = F.col("n") / F.col("_tokens") * F.log(F.lit(float(works.count())) / F.col("_works"))
+    weighted = counts.join(works, "work_id").join(used, "word").select("work_id", "word", "n", weight.alias("tf_idf"))
+    return top_k_with_ties(weighted, ["work_id"], "tf_idf", k, digits=12)
+
+
+def associated_pairs(pairs: DataFrame, min_count: int = 5, min_llr: float = 10.83) -> DataFrame:
+    """Pairs (first, second, n) that come oftener than by chance, by the likelihood-ratio test.
+
+    A pair's table sets its own count against those of pairs that share one
+    word with it or none. Rare pairs are dropped before the totals are joined.
+    """
+    total = float(pairs.agg(F.sum("n")).first()[0] or 0)
+    firsts = pairs.groupBy("first").agg(F.sum("n").alias("_a"))
+    seconds = pairs.groupBy("second").agg(F.sum("n").alias("_b"))
+    n, a, b = F.col("n"), F.col("_a"), F.col("_b")
+    cells = [(n, a, b), (a - n, a, total - b), (b - n, total - a, b), (total - a - b + n, total - a, total - b)]
+    gain = lambda seen, row, column: F.when(seen > 0, seen * F.log(seen * total / (row.cast("double") * column))).otherwise(0.0)
+    llr = 2 * sum((gain(*c) for c in cells[1:]), gain(*cells[0]))
+    scored = pairs.filter(n >= min_count).join(firsts, "first").join(seconds, "second")
+    scored = scored.select("first", "second", "n", (a.cast("double") * b / total).alias("expected"), llr.alias("llr"))
+    return scored.filter((F.col("n") > F.col("expected")) & (F.col("llr") >= min_llr))
+
+
+def trends(counts: DataFrame) -> DataFrame:
+    """How each word's share of a decade's tokens changes per decade, by least squares: (word, n, first_decade, last_decade, slope).
+
+    ``counts`` has word, decade and n, and is read several times. A decade
+    without the word counts as 0: such zeros add nothing to the sum above the
+    fraction line, so they are never stored.
+    """
+    totals = counts.groupBy("decade").agg(F.sum("n").alias("_tokens"))
+    x = F.col("decade") / 10
+    decades, mean, squares = totals.agg(F.count(F.lit(1)), F.avg(x), F.sum(x * x)).first()
+    spread = squares - decades * mean * mean if decades > 1 else None
+    part = (x - F.lit(mean)) * F.col("n") * 1e6 / F.col("_tokens")
+    return counts.join(totals, "decade").groupBy("word").agg(
+        F.sum("n").alias("n"),
+        F.min("decade").alias("first_decade"),
+        F.max("decade").alias("last_decade"),
+        F.round(F.sum(part) / F.lit(spread).cast("double"), 6).alias("slope"),
+    )

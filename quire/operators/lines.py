@@ -18,7 +18,7 @@ how the input is ordered or split.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.functions.text import CHAPTER_STRICT, is_blank, matches
@@ -111,8 +111,35 @@ def number_lines(lines: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
     )
 
 
+def total_before(lines: DataFrame, value: Column, name: str, block_bits: int = BLOCK_BITS) -> DataFrame:
+    """Add as ``name`` the sum of a whole number over all earlier lines of the work."""
+    flagged = lines.withColumn("_block", F.shiftright("line_id", block_bits)).withColumn("_value", value.cast("long"))
+    offsets = _block_offsets(flagged.groupBy("work_id", "_block").agg(F.sum("_value").alias("_n")), ["_n"])
+    earlier = Window.partitionBy("work_id", "_block").orderBy("line_id").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        flagged.join(offsets, ["work_id", "_block"])
+        .withColumn(name, F.col("_n_before") + F.coalesce(F.sum("_value").over(earlier), F.lit(0)))
+        .drop("_block", "_value", "_n_before")
+    )
+
+
+def last_before(lines: DataFrame, state: Column, name: str, block_bits: int = BLOCK_BITS) -> DataFrame:
+    """Add as ``name`` the last state that isn't null among all earlier lines of the work."""
+    flagged = lines.withColumn("_block", F.shiftright("line_id", block_bits)).withColumn("_state", state)
+    latest = F.max(F.when(F.col("_state").isNotNull(), F.struct("line_id", "_state")))
+    blocks = flagged.groupBy("work_id", "_block").agg(latest.alias("_latest"))
+    before = Window.partitionBy("work_id").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = blocks.select("work_id", "_block", F.last("_latest", ignorenulls=True).over(before).alias("_carried"))
+    earlier = Window.partitionBy("work_id", "_block").orderBy("line_id").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        flagged.join(carried, ["work_id", "_block"])
+        .withColumn(name, F.coalesce(F.last("_state", ignorenulls=True).over(earlier), F.col("_carried._state")))
+        .drop("_block", "_state", "_carried")
+    )
+
+
 def paragraph_lines(lines: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
-    """The non-blank lines of numbered lines, each with its ``paragraph``.
+    """The non-blank lines of numbered lines, each with its ``paragraph`` and whether it ``opens`` it.
 
     A paragraph is a maximal run of consecutive non-blank lines of a work in
     linenumber order, numbered from 1 per work. A line opens a paragraph when
@@ -158,4 +185,4 @@ def paragraph_lines(lines: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame
         .withColumn("paragraph", F.col("_p_before") + F.sum("_start").over(running))
         .filter(~F.col("_blank"))
     )
-    return out.drop("_block", "_blank", "_prev_blank", "_edge_blank", "_p_before", "_start")
+    return out.withColumn("opens", F.col("_start") == 1).drop("_block", "_blank", "_prev_blank", "_edge_blank", "_p_before", "_start")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.operators.wordlists import sized_broadcast
@@ -44,3 +44,34 @@ def unknown_words(tokens: DataFrame, lexemes: DataFrame) -> DataFrame:
     return unknown.groupBy("lang", "word").agg(
         F.count(F.lit(1)).alias("tokens"), F.count_distinct("work_id").alias("works")
     )
+
+
+def shortened(word: Column, most: int) -> Column:
+    """The word and all strings left of it when up to ``most`` characters are deleted, each once."""
+    found = latest = F.array(word)
+    for _ in range(most):
+        one_less = lambda w: F.transform(
+            F.filter(F.sequence(F.lit(0), F.char_length(w)), lambda k: k > 0),
+            lambda k: F.concat(F.substring(w, F.lit(1), k - 1), F.substring(w, k + 1, F.char_length(w))),
+        )
+        latest = F.array_distinct(F.flatten(F.transform(latest, one_less)))
+        found = F.concat(found, latest)
+    return F.array_distinct(found)
+
+
+def closest_words(unknown: DataFrame, known: DataFrame, max_distance: int = 2) -> DataFrame:
+    """For each unknown (lang, word), the known words of its language at the smallest edit distance found.
+
+    Two words within ``max_distance`` edits have a string in common that is
+    left of each after deleting at most as many characters. So close words meet
+    in an equality join on such strings, and only they are compared. Words much
+    longer than any known word have no suggestion and take no part.
+    """
+    known = known.select("lang", F.col("word").alias("suggestion")).distinct()
+    longest = known.agg(F.max(F.char_length("suggestion"))).first()[0] or 0
+    key = lambda word: F.explode(F.transform(shortened(F.col(word), max_distance), lambda s: F.xxhash64(s))).alias("key")
+    near = unknown.filter(F.char_length("word") <= longest + max_distance).select("lang", "word", key("word"))
+    pairs = near.join(known.select("lang", "suggestion", key("suggestion")), ["lang", "key"]).select("lang", "word", "suggestion").distinct()
+    measured = pairs.withColumn("distance", F.levenshtein("word", "suggestion")).filter(F.col("distance") <= max_distance)
+    nearest = F.rank().over(Window.partitionBy("lang", "word").orderBy("distance"))
+    return measured.withColumn("_rank", nearest).filter("_rank = 1").drop("_rank")

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quire.functions.text import is_blank, letter_form
 from quire.operators import frequency as freq
 from quire.operators.tokens import tokenize_ngrams
+from quire.operators.vocabulary import closest_words
 from quire.operators.vocabulary import stemmed_counts as _stemmed_counts
 from quire.operators.vocabulary import unknown_words as _unknown_words
 from quire.plans import sql_fragments as S
-from quire.plans.common import kept_tokens, kept_words, line_words, lines_of, open_tables
+from quire.plans.common import kept_tokens, kept_words, line_words, lines_of, materialize, open_tables
 
 
 def top_words_by_work(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
@@ -96,6 +97,39 @@ def unknown_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _unknown_words(tokens, t.lexemes())
 
 
+def spelling_suggestions(spark: SparkSession, tables_dir: str, max_distance: int = 2) -> DataFrame:
+    """For every word that the dictionary lacks, its closest dictionary words, the most used first."""
+    t = open_tables(spark, tables_dir)
+    tokens = line_words(t).join(t.works().select("work_id", "lang"), "work_id")
+    counts = materialize(freq.count_by(tokens, ["lang", "word"], "uses"))
+    known = t.lexemes().select("lang", "word").distinct()
+    unknown = counts.filter(F.col("word").rlike(r"\p{L}")).join(known, ["lang", "word"], "left_anti")
+    found = closest_words(unknown.select("lang", "word"), known, max_distance)
+    used = found.join(counts.withColumnRenamed("word", "suggestion"), ["lang", "suggestion"], "left").fillna(0, ["uses"])
+    order = Window.partitionBy("lang", "word").orderBy(F.desc("uses"), "suggestion")
+    return used.select("lang", "word", "suggestion", "distance", "uses", F.row_number().over(order).alias("rank"))
+
+
+def distinctive_words(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The words that set each work apart from the others."""
+    return freq.distinctive_words(materialize(freq.count_by(kept_words(open_tables(spark, tables_dir)), ["work_id", "word"])), k)
+
+
+def phrase_candidates(spark: SparkSession, tables_dir: str, min_count: int = 5, min_llr: float = 10.83) -> DataFrame:
+    """Neighbouring words that may be one term, as they come together far oftener than by chance."""
+    words = F.split("ngram", " ")
+    pairs = bigram_counts(spark, tables_dir).select(words[0].alias("first"), words[1].alias("second"), F.col("n_occurrences").alias("n"))
+    return freq.associated_pairs(materialize(pairs), min_count, min_llr)
+
+
+def word_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the use of each non-stop word rises or falls over the decades in which works first appeared."""
+    t = open_tables(spark, tables_dir)
+    decade = (F.floor(F.col("release_year") / 10) * 10).cast("int").alias("decade")
+    dated = kept_words(t).join(t.works().filter("release_year is not null").select("work_id", decade), "work_id")
+    return freq.trends(materialize(freq.count_by(dated, ["word", "decade"])))
+
+
 # ---- statements of the results, for DuckDB ----
 
 TOP_WORDS_BY_WORK_SQL = S.BASE_KEPT + """
@@ -166,3 +200,34 @@ SELECT lang, word, count(*) AS tokens, count(DISTINCT work_id) AS works FROM m
 WHERE NOT EXISTS (SELECT 1 FROM lexemes x WHERE x.word = m.word AND x.lang = m.lang)
 GROUP BY lang, word
 """
+
+DISTINCTIVE_WORDS_SQL = S.BASE_KEPT + """
+, c AS (SELECT work_id, word, count(*) AS n FROM kept GROUP BY 1, 2),
+x AS (SELECT work_id, word, n,
+    n / sum(n) OVER (PARTITION BY work_id) * ln((SELECT count(DISTINCT work_id) FROM c) / count(*) OVER (PARTITION BY word)) AS tf_idf
+  FROM c)
+SELECT * FROM (SELECT *, (rank() OVER (PARTITION BY work_id ORDER BY round(tf_idf, 12) DESC))::INT AS rank FROM x) WHERE rank <= 10
+"""
+
+PHRASE_CANDIDATES_SQL = S.BASE_TOKENS + """
+, p AS (SELECT a.word AS first, b.word AS second, count(*)::DOUBLE AS n
+  FROM tok a JOIN tok b ON a.line_id = b.line_id AND b.pos = a.pos + 1 GROUP BY 1, 2),
+m AS (SELECT *, sum(n) OVER (PARTITION BY first) AS a, sum(n) OVER (PARTITION BY second) AS b, sum(n) OVER () AS t FROM p),
+l AS (SELECT first, second, n::BIGINT AS n, a * b / t AS expected, 2 * (n * ln(n * t / (a * b))
+    + CASE WHEN a > n THEN (a - n) * ln((a - n) * t / (a * (t - b))) ELSE 0 END
+    + CASE WHEN b > n THEN (b - n) * ln((b - n) * t / ((t - a) * b)) ELSE 0 END
+    + CASE WHEN t - a - b + n > 0 THEN (t - a - b + n) * ln((t - a - b + n) * t / ((t - a) * (t - b))) ELSE 0 END) AS llr
+  FROM m WHERE n >= 5)
+SELECT * FROM l WHERE n > expected AND llr >= 10.83
+"""
+
+WORD_TRENDS_SQL = S.BASE_KEPT + """
+, y AS (SELECT DISTINCT work_id, (floor(release_year / 10) * 10)::INT AS decade FROM works WHERE release_year IS NOT NULL),
+c AS (SELECT word, decade, count(*) AS n FROM kept JOIN y USING (work_id) GROUP BY 1, 2),
+d AS (SELECT decade, sum(n) AS tokens FROM c GROUP BY 1),
+every AS (SELECT w.word, d.decade, coalesce(c.n, 0) * 1e6 / d.tokens AS share, coalesce(c.n, 0) AS n
+  FROM (SELECT DISTINCT word FROM c) w CROSS JOIN d LEFT JOIN c ON c.word = w.word AND c.decade = d.decade)
+SELECT word, sum(n)::BIGINT AS n, min(decade) FILTER (WHERE n > 0) AS first_decade, max(decade) FILTER (WHERE n > 0) AS last_decade,
+  CASE WHEN count(*) > 1 THEN round(regr_slope(share, decade / 10), 6) END AS slope
+FROM every GROUP BY word
+"""

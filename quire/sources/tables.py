@@ -25,6 +25,7 @@ LINE_EDITS_SCHEMA = (
 STOP_LISTS_SCHEMA = "word string, lexicon string, lang string"
 LEXICON_ENTRIES_SCHEMA = "word string, sentiment string, lexicon string, score int"
 LEXEMES_SCHEMA = "word string, lang string, lemma string"
+DOCUMENTS_SCHEMA = "doc_id bigint, text string"
 
 SCHEMAS = {
     "book_lines": BOOK_LINES_SCHEMA,
@@ -33,6 +34,7 @@ SCHEMAS = {
     "stop_lists": STOP_LISTS_SCHEMA,
     "lexicon_entries": LEXICON_ENTRIES_SCHEMA,
     "lexemes": LEXEMES_SCHEMA,
+    "documents": DOCUMENTS_SCHEMA,
 }
 
 
@@ -89,6 +91,10 @@ class Tables:
     def lexemes(self) -> DataFrame:
         return self.read("lexemes")
 
+    def documents(self) -> DataFrame:
+        """Texts delivered as a whole, not line by line."""
+        return self.read("documents")
+
 
 def catalog(works: DataFrame) -> DataFrame:
     """One row per work_id, title trimmed of surrounding white space.

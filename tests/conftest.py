@@ -14,7 +14,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["book_lines", "works", "line_edits", "stop_lists", "lexicon_entries", "lexemes"]
+TABLES = ["book_lines", "works", "line_edits", "stop_lists", "lexicon_entries", "lexemes", "documents"]
 
 
 def data_root() -> str:

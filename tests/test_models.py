@@ -164,3 +164,75 @@ def test_saved_topic_model_scores_documents(spark, sf_small):
     assert beta.select("topic").distinct().count() == gamma.select("topic").distinct().count() == 3
     sums = gamma.groupBy("work_id", "chapter").agg(F.sum("gamma").alias("s"))
     assert sums.filter("abs(s - 1) > 1e-6").count() == 0
+
+
+def planted_counts(spark, works=4, chapters=12, seed=5):
+    """Word counts of chapters, and of each work's own words only."""
+    rnd = random.Random(seed)
+    rows = []
+    for work in range(works):
+        for chapter in range(1, chapters + 1):
+            words = [f"g{work}w{rnd.randrange(25)}" for _ in range(150)]
+            rows += [(work, chapter, w, words.count(w)) for w in set(words)]
+    return spark.createDataFrame(rows, "work_id long, chapter long, word string, n long")
+
+
+def test_stopped_chain_goes_on_and_ends_in_the_same_model(spark, tmp_path, monkeypatch):
+    from quire.operators import dtm, gibbs
+
+    counts = planted_counts(spark)
+    vocab = dtm.build_vocabulary(counts).cache()
+    matrix = dtm.to_matrix(counts, vocab).cache()
+    chain = lambda name: gibbs.Chain(str(tmp_path / name), vocab.count(), 4, seed=1, burn_in=8, alpha=0.5)
+    whole = chain("whole").run(matrix, ["work_id", "chapter"], 12)
+    done, plain = [], gibbs.topic_counts
+
+    def stops_in_round_seven(*args):
+        done.append(1)
+        if len(done) == 7:
+            raise RuntimeError("stopped")
+        return plain(*args)
+
+    monkeypatch.setattr(gibbs, "topic_counts", stops_in_round_seven)
+    with pytest.raises(RuntimeError):
+        chain("parts").run(matrix, ["work_id", "chapter"], 12)
+    assert (chain("parts").run(matrix.repartition(3), ["work_id", "chapter"], 12) == whole).all()
+    assert len(done) == 7 + 6  # six rounds were stored, six were left
+    assert whole.sum(axis=1) == pytest.approx([1] * 4)
+    groups = {r.term_id: r.term[:2] for r in vocab.collect()}
+    main = [max({"g0", "g1", "g2", "g3"}, key=lambda g: sum(p for t, p in enumerate(share) if groups[t] == g)) for share in whole]
+    assert sorted(main) == ["g0", "g1", "g2", "g3"]
+
+
+def vectors_of(spark, counts, path):
+    from quire.operators import dtm
+    from quire.operators import models as ml
+
+    plain = ml.count_vectors(counts, dtm.build_vocabulary(counts), ["work_id", "chapter"], 4)
+    plain.write.parquet(path)
+    return spark.read.schema(ml.vector_schema(plain)).parquet(path)
+
+
+def test_heldout_documents_of_a_group_share_their_topic(spark, tmp_path):
+    from quire.plans.modelling import heldout_gamma
+
+    vectors = vectors_of(spark, planted_counts(spark), str(tmp_path / "vectors"))
+    gamma = heldout_gamma(vectors, 4, 3, seed=2, iterations=40, learning_offset=1.0).collect()
+    assert len(gamma) == 48 * 4
+    best: dict = {}
+    for r in gamma:
+        best[r.fold, r.work_id, r.chapter] = max(best.get((r.fold, r.work_id, r.chapter), (0, 0)), (r.gamma, r.topic))
+    for fold in {f for f, *_ in best}:
+        pairs = {(work, topic) for (f, work, _), (_, topic) in best.items() if f == fold}
+        assert len(pairs) == 4 and len({t for _, t in pairs}) == 4
+
+
+def test_chapters_go_back_to_the_only_work_of_their_topic(spark):
+    from quire.plans.modelling import restored_chapters
+
+    best = {(1, 1): 2, (1, 2): 2, (1, 3): 3, (2, 1): 3, (3, 1): 1, (4, 1): 1, (5, 1): 4, (5, 2): 2, (5, 3): 2}
+    rows = [(w, c, t, 0.7 if t == top else 0.1) for (w, c), top in best.items() for t in range(1, 5)] + [(6, 1, t, 0.25) for t in range(1, 5)]
+    found = restored_chapters(spark.createDataFrame(rows, "work_id long, chapter long, topic int, gamma double")).collect()
+    got = {(r.work_id, r.chapter): (r.topic, r.candidates, r.restored) for r in found}
+    assert got[1, 1] == (2, [1, 5], False) and got[1, 3] == (3, [2], False) and got[2, 1] == (3, [2], True)
+    assert got[6, 1] == (1, [3, 4, 6], False) and got[5, 1] == (4, [], False) and len(got) == 10
