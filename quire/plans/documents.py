@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from quire.functions.hashing import document_key
 from quire.functions.text import CHAPTER_LOOSE
 from quire.operators import dtm
+from quire.operators.neighbours import similar_documents
 from quire.operators.ordinals import consecutive_ids
 from quire.plans import sql_fragments as S
 from quire.plans.common import kept_tokens, materialize, open_tables, write_table
@@ -104,6 +105,12 @@ def term_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dtm.term_frequencies(matrix, vocab)
 
 
+def similar_chapters(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """For each chapter document, those of other works whose vocabulary is most like it."""
+    matrix, _ = matrix_and_vocabulary(open_tables(spark, tables_dir))
+    return similar_documents(materialize(matrix), n)
+
+
 def folds_of(t: Tables, folds: int = 5, seed: int = 1234) -> DataFrame:
     return dtm.assign_folds(chapter_counts(t).select(*DOC_KEYS).distinct(), folds, seed)
 
