@@ -30,8 +30,8 @@ from quire.llm.text_bytes import SLICE_BYTES, slices
 
 SEQUENCE_TOKENS = 2048
 GROUP_PIECES = 1 << 17
-# Words in a generation; at some 200 bytes each, two take about 60 MB.
-KNOWN_WORDS = 150_000
+# Words in a generation; at some 150 bytes each, two take about 90 MB.
+KNOWN_WORDS = 300_000
 MARKS = ".,;:!?()\"-*#$%&|"
 SEPARATOR = "~"
 BLANK = re.compile("[ \n]")
@@ -66,6 +66,9 @@ class WordTokens:
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
         (self.separator,) = self.tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
+        vocabulary = self.tokenizer.get_vocab()
+        self.final = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.final[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32).tobytes()
@@ -77,6 +80,13 @@ class WordTokens:
         self.recent.update((w, self.older[w]) for w in known)
         return list(missing - known)
 
+    def keep(self, parts: list[str], ids: bytes, ends: np.ndarray, gap: int) -> None:
+        """Note the ids of parts that were tokenised together, with ``gap`` ids between them."""
+        low = 0
+        for part, high in zip(parts, (4 * ends).tolist()):
+            self.recent[part] = ids[low:high]
+            low = high + 4 * gap
+
     def learn(self, words: set[str]) -> None:
         """See to it that the younger generation holds all these words."""
         if len(self.recent) > KNOWN_WORDS:
@@ -91,11 +101,13 @@ class WordTokens:
             plain = small.isalpha() and (small.isascii() or max(small) < "\u0500" and "Σ" not in letters)
             split.append((small, word[len(letters) :]) if plain else (word, ""))
         parts = [p for p in self.recall({p for pair in split for p in pair}) if SEPARATOR not in p]
-        ids = self.whole(f" {SEPARATOR} ".join(parts))
-        low = 0
-        for part, high in zip(parts, [*(np.flatnonzero(np.frombuffer(ids, np.uint32) == self.separator) * 4).tolist(), len(ids)]):
-            self.recent[part] = ids[low:high]
-            low = high + 4
+        # A word of plain letters ends with its only final token; others need a separator to tell them apart.
+        simple = [p for p in parts if p.isascii() and p.isalpha()]
+        ids = self.whole(" ".join(simple))
+        self.keep(simple, ids, np.flatnonzero(self.final[np.frombuffer(ids, np.uint32)]) + 1, 0)
+        others = [p for p in parts if not (p.isascii() and p.isalpha())]
+        ids = self.whole(f" {SEPARATOR} ".join(others))
+        self.keep(others, ids, np.append(np.flatnonzero(np.frombuffer(ids, np.uint32) == self.separator), len(ids) // 4), 1)
         for word, (letters, marks) in zip(new, split):
             if word not in self.recent:
                 self.recent[word] = self.recent[letters] + self.recent[marks] if letters in self.recent else self.whole(word)
