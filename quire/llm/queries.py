@@ -70,12 +70,13 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five best scores of every fiftieth vector with all others.
 
     Components become whole numbers, 256 to the unit, rounded down. Vectors
-    that are null or hold a null or non-finite component take no part.
+    that are null or hold a null or non-finite component take no part, nor do
+    rows without a vec_id.
     """
     x = F.col("embedding")
     whole = F.transform(x, lambda v: F.floor(256 * v.cast("double")))
     sound = x.isNotNull() & F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) != float("inf")))
-    vectors = table(spark, tables_dir, "embeddings").filter(sound).select("vec_id", whole.alias("embedding"))
+    vectors = table(spark, tables_dir, "embeddings").filter(sound & F.col("vec_id").isNotNull()).select("vec_id", whole.alias("embedding"))
     return top_scores(vectors, vectors.filter(F.col("vec_id") % 50 == 0), k=5)
 
 
