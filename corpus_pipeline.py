@@ -39,8 +39,8 @@ def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    leaks = contaminated(docs, table(spark, tables_dir, "benchmark")).select("doc_id").distinct()
+    """Documents that hold no benchmark item of five words or more; shorter ones, such as "yes", stand in any text."""
+    leaks = contaminated(docs, table(spark, tables_dir, "benchmark"), least_words=5).select("doc_id").distinct()
     return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -77,6 +77,12 @@ def probes(buckets: int) -> np.ndarray:
     return np.argsort(np.random.default_rng(7).random((buckets, buckets)), axis=1)
 
 
+@cache
+def turns(buckets: int) -> np.ndarray:
+    """For each bucket, when every other one looks at it."""
+    return np.argsort(probes(buckets), axis=1).T.astype(np.int16).copy()
+
+
 def registers(shingles: np.ndarray, cuts: np.ndarray, buckets: int = BUCKETS) -> np.ndarray:
     """One row of two-byte registers for each set.
 
@@ -92,8 +98,16 @@ def registers(shingles: np.ndarray, cuts: np.ndarray, buckets: int = BUCKETS) ->
     bucket = ((shingles & np.uint64(0xFFFFFF)) * np.uint64(buckets) >> np.uint64(24)).astype(np.int64)
     least[rows[::-1], bucket[::-1]] = np.maximum(shingles, np.uint64(1))[::-1]  # hashes ascend, so the smallest is written last
     out = ((least.astype(np.float64).view(np.uint64) >> np.uint64(52 - MANTISSA_BITS)) - np.uint64(1022 << MANTISSA_BITS)).astype(np.uint16)
-    row, empty = np.nonzero((least == 0) & (np.diff(cuts) > 0)[:, None])
     filled = least != 0
+    count = filled.sum(axis=1)
+    # Sets with few filled buckets compare these for all empty ones at once; others look bucket by bucket.
+    few = np.flatnonzero((count > 0) & (count * count < 2 * buckets))
+    for some in np.array_split(few, len(few) // 256 + 1):
+        row, source = np.nonzero(filled[some])
+        if len(row):
+            turn = np.minimum.reduceat(turns(buckets)[source], np.flatnonzero(np.diff(row, prepend=-1)), axis=0)
+            out[some] = np.take_along_axis(out[some], np.where(filled[some], np.arange(buckets), probes(buckets)[np.arange(buckets), turn]), axis=1)
+    row, empty = np.nonzero(~filled & (count * count >= 2 * buckets)[:, None])
     for turn in range(buckets):
         if not len(row):
             break
@@ -211,7 +225,8 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
     hundredths of all shingles in either. ``component_id`` is the smallest
     doc_id reachable over links and ``kept`` marks the document that has it.
     Texts without words are linked with nothing; a doc_id that comes twice
-    comes twice in the result.
+    comes twice in the result. Rows without a doc_id stay, unless their text
+    is that of a document with one.
     """
     documents = documents.select("doc_id", "text")
     key = documents.schema["doc_id"].dataType.simpleString()
@@ -276,5 +291,5 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
         sketches.select("doc_id", *same)
         .join(nodes, same, "left")
         .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
-        .withColumn("kept", F.col("doc_id") == F.col("component_id"))
+        .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
     )

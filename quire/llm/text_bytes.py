@@ -54,6 +54,22 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np
         first = last
 
 
+def without_signs(data: np.ndarray) -> np.ndarray:
+    """The same bytes, with blanks for typographic quotes, dashes and spaces beyond ASCII.
+
+    These are the characters U+2000 to U+207F, the non-breaking space and the
+    angle quotes. The number of bytes stays.
+    """
+    three, two = np.flatnonzero(data[:-2] == 0xE2), np.flatnonzero(data[:-1] == 0xC2)
+    three = three[(data[three + 1] | 1) == 0x81]
+    two = two[np.isin(data[two + 1], [0xA0, 0xAB, 0xBB])]
+    if len(three) or len(two):
+        data = data.copy()
+        for at in (three, three + 1, three + 2, two, two + 1):
+            data[at] = 0x20
+    return data
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values, so that equal high or low bits are chance."""
     x = x ^ (x >> np.uint64(30))

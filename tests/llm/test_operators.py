@@ -91,6 +91,8 @@ def test_toxic_words_are_found_in_new_texts(spark, odd, empty):
     scores = [r[0] for r in documents(spark, texts).orderBy("doc_id").select(toxicity.toxicity_score(model)).collect()]
     assert all((s >= 0.5) == (k % 3 == 0) for k, s in enumerate(scores))
     assert "grobble you snarf" in {r.passage for r in toxicity.toxic_passages(documents(spark, texts), model).collect()}
+    quoted = documents(spark, [f"{prose(ENGLISH, 30, 5)} \u201cgrobble\u00a0you\u2014snarf\u201d {prose(ENGLISH, 30, 6)}"])
+    assert quoted.select(toxicity.toxicity_score(model)).first()[0] >= 0.5
     assert all(r[0] < 0.5 for r in odd.select(toxicity.toxicity_score(model)).collect())
     assert all(r[0] < 0.5 for r in odd.select(toxicity.toxicity_score(toxicity.fit_toxicity(empty, labels))).collect())
 
@@ -122,6 +124,8 @@ def test_near_duplicates_match_all_pairs(spark, empty):
     found = {x.doc_id: (x.n_shingles, x.component_id, x.kept) for x in near_dedup.near_duplicates(documents(spark, texts)).collect()}
     assert [found[k] for k in range(len(texts))] == [(n, o, o == k) for k, (n, o) in enumerate(components_by_pairs(texts))]
     assert near_dedup.near_duplicates(empty).count() == 0
+    nameless = spark.createDataFrame([(None, "a b c"), (4, "a b c"), (None, "d e f"), (None, None)], "doc_id long, text string")
+    assert sorted((x.component_id or 0, x.kept) for x in near_dedup.near_duplicates(nameless).collect()) == [(0, True), (0, True), (4, False), (4, True)]
 
 
 def test_components_join_long_chains(spark):
@@ -178,6 +182,45 @@ def test_items_with_a_few_changed_words_are_found_in_place(spark, odd, empty):
     assert decontaminate.contaminated(empty, benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("n", [20, 79, 200, 500, 1000])
+def test_items_of_any_length_are_found_with_all_allowed_edits(spark, n):
+    r, vocabulary = random.Random(n), [f"i{k}" for k in range(5000)]
+    items = [[r.choice(vocabulary) for _ in range(n)] for _ in range(40)]
+    texts = []
+    for item in items:
+        copy = list(item)
+        for _ in range(n // 10):
+            at = r.randrange(len(copy))
+            copy[at : at + r.randrange(2)] = [r.choice(vocabulary)] * r.randrange(2)
+        texts.append(f"{prose(ENGLISH, 300, n)} {' '.join(copy)} {prose(ENGLISH, 50, n)}")
+    benchmark = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string")
+    found = decontaminate.contaminated(documents(spark, texts), benchmark).collect()
+    assert all(x.doc_id == x.item_id and x.edits <= n // 10 for x in found)
+    assert len({x.doc_id for x in found}) >= 38
+    for x in found:
+        part = texts[x.doc_id][x.start : x.end].split()
+        assert decontaminate.word_edits(*(np.array(list(map(hash, w))) for w in (items[x.item_id], part)), n)[0] == x.edits
+
+
+def test_short_items_and_typographic_signs(spark):
+    items = ["yes", "so it is", "one two three four five six seven", "don't say no to it's own", "-"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    texts = ["Oh yes, so it is. Yes!", "so it\u00a0was", "\u201cone two\u201d\u2014three four five six\u2026seven", "don\u2019t say no to \u00abit\u2019s own\u00bb", "so it", "is"]
+    found = {(x.doc_id, x.item_id): texts[x.doc_id][x.start : x.end] for x in decontaminate.contaminated(documents(spark, texts), benchmark).collect()}
+    assert found == {(0, 0): "yes", (0, 1): "so it is", (2, 2): texts[2][1:], (3, 3): texts[3][:-1]}
+    assert {x.item_id for x in decontaminate.contaminated(documents(spark, texts), benchmark, least_words=5).collect()} == {2, 3}
+
+
+def test_short_texts_take_the_registers_of_the_first_filled_buckets():
+    for buckets in (near_dedup.BUCKETS, near_dedup.FINE_BUCKETS):
+        column = near_dedup.pa.array([prose([f"w{k}" for k in range(999)], n, n) for n in (1, 6, 9, 20, 30, 50, 200)])
+        for shingles, cuts in near_dedup.shingle_sets(column):
+            for row, got in enumerate(near_dedup.registers(shingles, cuts, buckets)):
+                own = {int((int(s) & 0xFFFFFF) * buckets >> 24) for s in shingles[cuts[row] : cuts[row + 1]]}
+                source = [b if b in own else next((p for p in near_dedup.probes(buckets)[b] if p in own), None) for b in range(buckets)]
+                assert all(s is None or got[b] == got[s] for b, s in enumerate(source))
+
+
 def test_packing_keeps_every_token_in_place(spark, odd, empty):
     if not os.path.exists(TOKENIZER):
         pytest.skip("set TOKENIZER_DIR to the folder with the tokenizer files")
