@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.llm.sampling import labelled_sample
-from quire.llm.text_bytes import LOWER, WORD, mixed, row_counts, slices, word_hashes, words
+from quire.llm.text_bytes import LOWER, WORD, mixed, row_counts, slices, without_signs, word_hashes, words
 
 DRIFT = -0.5
 
@@ -94,6 +94,7 @@ def passages(column: pa.Array, model: ToxicityModel) -> Iterator[tuple[np.ndarra
     words between two such words is one step.
     """
     for _, data, offsets in slices(column):
+        data = without_signs(data)
         starts, ends, rows = words(data, offsets, WORD)
         scores = model.look_up(word_hashes(LOWER[data], starts, ends))
         sums = np.concatenate([[0.0], np.cumsum(scores)])
@@ -154,6 +155,7 @@ def word_odds(documents: DataFrame, prior: float = 500.0, clear: float = 3.0, mo
         for batch in batches:
             toxic = batch.column("label").to_numpy(zero_copy_only=False) > 0
             for first, data, offsets in slices(batch.column("text")):
+                data = without_signs(data)
                 starts, ends, rows = words(data, offsets, WORD)
                 word = word_hashes(LOWER[data], starts, ends)
                 use = rows.astype(np.uint64)
