@@ -14,7 +14,7 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Classes that a row is scored against at once.
@@ -38,16 +38,15 @@ def fit(train: DataFrame, features: Sequence[str], label: str = "label") -> Data
         *[F.avg(f).alias(f"m{a}") for a, f in enumerate(features)],
         *[F.covar_pop(features[a], features[b]).alias(f"c{a}_{b}") for a, b in pairs],
     )
-    all_classes = Window.partitionBy()
-    per_class = per_class.withColumn("_rows", F.sum("n").over(all_classes)).withColumn(
-        "_classes", F.count(F.lit(1)).over(all_classes)
-    )
+    rows, classes = per_class.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    # With one row in every class nothing is left to estimate a covariance from.
+    freedom = F.lit(rows - classes or None).cast("double")
     priors = per_class.select(
         F.lit("prior").alias("kind"),
         "label",
         F.lit(None).cast("int").alias("i"),
         F.lit(None).cast("int").alias("j"),
-        (F.col("n") / F.col("_rows")).alias("value"),
+        (F.col("n") / F.lit(float(rows))).alias("value"),
     )
     means = per_class.select(
         F.lit("mean").alias("kind"),
@@ -56,7 +55,7 @@ def fit(train: DataFrame, features: Sequence[str], label: str = "label") -> Data
     ).select("kind", "label", "i", F.lit(None).cast("int").alias("j"), "value")
     pooled = per_class.agg(
         *[
-            (F.sum(F.col("n") * F.col(f"c{a}_{b}")) / (F.first("_rows") - F.first("_classes"))).alias(f"c{a}_{b}")
+            (F.sum(F.col("n") * F.col(f"c{a}_{b}")) / freedom).alias(f"c{a}_{b}")
             for a, b in pairs
         ]
     )

@@ -22,7 +22,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.operators.ordinals import consecutive_ids
-from quire.operators.wordlists import sized_broadcast
+from quire.operators.wordlists import BROADCAST_ROW_LIMIT, sized_broadcast
+
+# Parts into which each topic's assignments are dealt when its works are too many to broadcast.
+TOPIC_PARTS = 64
 
 from quire.operators.frequency import top_k_with_ties
 
@@ -84,13 +87,22 @@ def consensus(assignments: DataFrame, group: Sequence[str]) -> DataFrame:
     return top_k_with_ties(counts, list(group), "n", 1).drop("rank")
 
 
-def misclassified(assignments: DataFrame, consensus_topics: DataFrame) -> DataFrame:
-    """Assignments whose topic is not their work's consensus, with the works it is consensus of."""
+def misclassified(assignments: DataFrame, consensus_topics: DataFrame, broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Assignments whose topic is not their work's consensus, with the works it is consensus of.
+
+    There are only a few topics, so a shuffle on them alone would make a few
+    huge tasks. Up to ``broadcast_rows`` consensus rows are broadcast; beyond
+    that, each topic's assignments are dealt into parts, and every part meets
+    the topic's works.
+    """
     own = consensus_topics.select("work_id", "topic")
     wrong = assignments.join(own, ["work_id", "topic"], "left_anti")
     others = consensus_topics.select("topic", F.col("work_id").alias("other_work_id"))
-    # There are only a few topics, so a shuffle on them would make a few huge tasks.
-    return wrong.join(sized_broadcast(others), "topic", "left")
+    if others.count() <= broadcast_rows:
+        return wrong.join(F.broadcast(others), "topic", "left")
+    parts = F.sequence(F.lit(0), F.lit(TOPIC_PARTS - 1)).cast("array<long>")
+    dealt = wrong.withColumn("_part", F.pmod(F.xxhash64(*wrong.columns), F.lit(TOPIC_PARTS)))
+    return dealt.join(others.withColumn("_part", F.explode(parts)), ["topic", "_part"], "left").drop("_part")
 
 
 def heldout_perplexity(
