@@ -38,8 +38,6 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", f"{scratch}/checkpoints")
     session.conf.set("spark.quire.output.dir", f"{scratch}/out")
     yield session
     session.stop()
