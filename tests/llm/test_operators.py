@@ -153,6 +153,27 @@ def test_vector_search_matches_brute_force(spark):
     assert vector_search.top_scores(table.filter("vec_id < 3"), table.filter("vec_id = 0"), k=5).count() == 2
 
 
+def test_vector_search_reads_few_exact_vectors(spark):
+    r = np.random.default_rng(4)
+    vectors = r.normal(0, 3000, (3000, 16)).astype(int)
+    rows = [(int(i), int(i), v.tolist()) for i, v in enumerate(vectors)]
+    table = spark.createDataFrame(rows, "key long, vec_id long, embedding array<int>")
+    pairs = vector_search.likely_pairs(table, table.filter("vec_id % 50 = 0"), k=5).collect()
+    exact = {(p["query"], p["vector"]): int(vectors[p["query"]] @ vectors[p["vector"]]) for p in pairs}
+    assert all(p["least"] <= exact[p["query"], p["vector"]] <= p["most"] for p in pairs)
+    assert 60 * 5 <= len(pairs) < 60 * 15  # of 60 * 2999
+    for q in range(0, 3000, 50):
+        order = sorted((-int(vectors[k] @ vectors[q]), k) for k in range(3000) if k != q)[:5]
+        assert {(q, k) for _, k in order} <= set(exact)
+
+
+def test_vector_search_takes_large_groups_of_copies_and_uneven_lengths(spark):
+    rows = [(i, [3, -2, 5]) for i in range(500)] + [(500, [3, -2, 5, 9]), (501, [4]), (502, [3, -2, 5]), (502, [3, -2, 5]), (503, None), (None, [9, 9, 9]), (504, [])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<int>")
+    found = vector_search.top_scores(table, table.filter("vec_id in (2, 500)"), k=3).collect()
+    assert {tuple(f) for f in found} == {(2, 1, 0, 38), (2, 2, 1, 38), (2, 3, 3, 38), (500, 1, 0, 38), (500, 2, 1, 38), (500, 3, 2, 38)}
+
+
 def test_jump_hash_moves_rows_to_new_shards_only(spark):
     keys = np.random.default_rng(1).integers(-(1 << 62), 1 << 62, 20_000)
     for n in (1, 2, 16, 50):
