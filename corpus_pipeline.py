@@ -7,11 +7,14 @@ Each stage takes the documents that the one before it kept, with their columns:
 3. decontamination: documents that hold a benchmark item go;
 4. personal data: it is replaced in the texts;
 5. packing: the texts are tokenised and dealt into sequences.
+
+Rows that share a doc_id, or have none, are judged each for itself.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,16 +35,27 @@ def good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     return docs.filter(quality_score(fit_quality(docs, labels)) >= GOOD_QUALITY)
 
 
+def without(docs: DataFrame, found: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``docs`` without the rows whose doc_id ``found`` returns for them.
+
+    If ids are missing or come twice, ``found`` sees the rows under new ones.
+    """
+    if docs.groupBy("doc_id").count().filter("count > 1 OR doc_id IS NULL").isEmpty():
+        return docs.join(found(docs).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("doc_id"), F.struct("*").alias("given")))
+    gone = found(rows.select("doc_id", "given.text")).select("doc_id")
+    return rows.join(gone, "doc_id", "left_anti").select("given.*")
+
+
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the near copies of others."""
-    copies = near_duplicates(docs).filter(~F.col("kept")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return without(docs, lambda rows: near_duplicates(rows).filter(~F.col("kept")))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no benchmark item of five words or more; shorter ones, such as "yes", stand in any text."""
-    leaks = contaminated(docs, table(spark, tables_dir, "benchmark"), least_words=5).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    benchmark = table(spark, tables_dir, "benchmark")
+    return without(docs, lambda rows: contaminated(rows, benchmark, least_words=5).select("doc_id").distinct())
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
