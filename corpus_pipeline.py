@@ -28,6 +28,9 @@ from quire.llm.queries import GOOD_QUALITY, table
 from quire.llm.sampling import remainder
 from quire.llm.storage import stored
 
+# Words that packing keeps in each worker. Workers serve all stages, so it is fewer than packing alone can afford.
+KNOWN_WORDS = 50_000
+
 
 def good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents of good quality, as learned from four fifths of the labels."""
@@ -68,7 +71,7 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def in_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The pieces of all documents with their places in training sequences."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), known_words=KNOWN_WORDS)
 
 
 STAGES = [

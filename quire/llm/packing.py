@@ -60,7 +60,8 @@ class WordTokens:
     older, and words of the former older one that haven't come again are forgotten.
     """
 
-    def __init__(self, file: str):
+    def __init__(self, file: str, known_words: int = KNOWN_WORDS):
+        self.known_words = known_words
         self.tokenizer = Tokenizer.from_file(file)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.recent: dict[str, bytes] = {}
@@ -89,7 +90,7 @@ class WordTokens:
 
     def learn(self, words: set[str]) -> None:
         """See to it that the younger generation holds all these words."""
-        if len(self.recent) > KNOWN_WORDS:
+        if len(self.recent) > self.known_words:
             self.recent, self.older = {}, self.recent
         new = self.recall(words)
         split = []
@@ -122,12 +123,12 @@ class WordTokens:
 
 
 @cache
-def word_tokens(file: str) -> WordTokens:
+def word_tokens(file: str, known_words: int) -> WordTokens:
     """The tokenizer of this Python worker, which keeps what it has learned for its next tasks."""
-    return WordTokens(file)
+    return WordTokens(file, known_words)
 
 
-def tokenised(documents: DataFrame, tokenizer_file: str, ids: bool = False, end: int = 0, length: int = SEQUENCE_TOKENS) -> DataFrame:
+def tokenised(documents: DataFrame, tokenizer_file: str, ids: bool = False, end: int = 0, length: int = SEQUENCE_TOKENS, known_words: int = KNOWN_WORDS) -> DataFrame:
     """Pieces of at most ``length`` tokens: (doc_id, piece, start, length, ids_crc32).
 
     Each document's ids are followed by the id ``end``; a null or empty text
@@ -136,7 +137,7 @@ def tokenised(documents: DataFrame, tokenizer_file: str, ids: bool = False, end:
     key = documents.schema["doc_id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, last = word_tokens(tokenizer_file), np.array([end], np.uint32).tobytes()
+        tokens, last = word_tokens(tokenizer_file, known_words), np.array([end], np.uint32).tobytes()
         for batch in batches:
             for low, _, offsets in slices(batch.column("text")):
                 part = batch.slice(low, len(offsets) - 1)
@@ -202,9 +203,9 @@ def packed(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     return pieces.withColumn("group", group).groupBy("group").applyInPandas(placed, schema)
 
 
-def pack_documents(documents: DataFrame, tokenizer_file: str) -> DataFrame:
+def pack_documents(documents: DataFrame, tokenizer_file: str, known_words: int = KNOWN_WORDS) -> DataFrame:
     """Pieces of all documents with their places in sequences."""
-    return packed(stored(tokenised(documents, tokenizer_file)))
+    return packed(stored(tokenised(documents, tokenizer_file, known_words=known_words)))
 
 
 def sequences(documents: DataFrame, tokenizer_file: str) -> DataFrame:
