@@ -1,22 +1,5 @@
 """Intermediate tables in the cluster's shared folder."""
 
-from __future__ import annotations
+from quire.config import stored
 
-from uuid import uuid4
-
-from pyspark.sql import DataFrame
-
-from quire.config import ensure_checkpoint_dir
-
-
-def stored(df: DataFrame) -> DataFrame:
-    """Write a table that later steps read several times, and read it back.
-
-    It lies in the session's checkpoint folder, so it outlives any executor.
-    Unlike a checkpointed plan, which keeps the size guessed from its joins,
-    the written table has a known size: loops can go on without the guesses
-    multiplying, and small tables are broadcast.
-    """
-    path = f"{ensure_checkpoint_dir(df.sparkSession)}/{uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+__all__ = ["stored"]
