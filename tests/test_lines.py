@@ -6,7 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from quire.functions.text import CHAPTER_LOOSE, CHAPTER_STRICT
-from quire.operators.lines import annotate_lines, latest_copies, number_lines, paragraph_lines
+from quire.operators.lines import add_chapters, annotate_lines, latest_copies, number_lines, paragraph_lines
 
 # (work, line_id, text, strict chapter, loose chapter)
 LINES = [
@@ -103,3 +103,25 @@ def test_ingest_splits_clean_and_quarantined_lines_in_one_table(spark, sf_small)
     stored = spark.read.parquet(f"{job_dir(spark, sf_small)}/ingested_lines")
     quarantined = stored.filter(F.col("status") == "quarantine").select(*cols)
     assert rows_of_spark(quarantined) == rows_of_spark(held.select(*cols))
+
+
+def test_lines_delivered_once_are_not_grouped(spark, monkeypatch):
+    rows = [(i, 1, f"line {i}", day) for i in range(40) for day in ([1, 2] if i % 10 == 0 else [1])] + [(None, 1, "a", 1), (None, 1, "b", 2)]
+    df = spark.createDataFrame(rows, "line_id bigint, work_id bigint, text string, day int").selectExpr(
+        "line_id", "work_id", "text", "timestamp_seconds(day) AS loaded_at"
+    )
+    got = latest_copies(df)
+    # One branch of the plan has no aggregate: its rows stay where they are.
+    assert "Union" in got._jdf.queryExecution().optimizedPlan().toString()
+    monkeypatch.setattr("quire.operators.lines.RESENT_SENT", 0)
+    assert sorted(got.collect(), key=str) == sorted(latest_copies(df).collect(), key=str)
+    assert got.count() == 41
+
+
+def test_chapters_without_line_numbers_are_the_same(spark):
+    rows = [(i * 3, i % 2, "Chapter 1" if i % 7 == 0 else None if i % 5 == 0 else "text") for i in range(200)]
+    df = spark.createDataFrame(rows, "line_id bigint, work_id bigint, text string")
+    columns = ["line_id", "work_id", "text", "chapter"]
+    for bits in (2, 5, 12):
+        got = add_chapters(df, CHAPTER_STRICT, bits).select(*columns)
+        assert sorted(got.collect(), key=str) == sorted(annotate_lines(df, CHAPTER_STRICT).select(*columns).collect(), key=str)
