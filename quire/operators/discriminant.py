@@ -4,24 +4,32 @@ Fitting is three Spark aggregates over the training rows: class counts,
 class means and per-class population covariances, combined into priors and
 the pooled within-class covariance. Only the features x features matrices
 reach the driver, where NumPy takes the pseudo-inverse. The classes stay in a
-table, however many there are: prediction scores each row against blocks of
+table, however many there are: prediction scores blocks of rows against blocks of
 classes and keeps the best of the blocks.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-# Classes that a row is scored against at once.
-CLASS_BLOCK = 4096
+# Rows and classes that meet in one group at most, about.
+ROW_BLOCK = 8192
+CLASS_BLOCK = 8192
+# Rows that are scored at once: their scores stay in the processor's cache.
+ROWS_AT_ONCE = 16
 # Eigenvalues below this fraction of the largest count as zero.
 PINV_TOLERANCE = 1e-10
 
+# What a block of classes adds to a row.
+_BEST = StructType().add("_label", "string").add("_score", "double").add("_total", "double")
+
 PARAM_SCHEMA = "kind string, label string, i int, j int, value double"
 
 
@@ -113,35 +121,52 @@ def predict(test: DataFrame, params: DataFrame, features: Sequence[str]) -> Data
     shift = F.log("prior") - sum((weight[a] * F.col(f"m{a}") for a in p), F.lit(0.0)) / 2
     classes = _classes(params, len(features)).select("label", shift.alias("b"), *[weight[a].alias(f"a{a}") for a in p])
     blocks = max(1, -(-params.filter(F.col("kind") == "prior").count() // CLASS_BLOCK))
-    grouped = classes.groupBy(F.pmod(F.xxhash64("label"), F.lit(blocks)).alias("_block")).agg(
-        F.collect_list(F.struct("label", "b", *[f"a{a}" for a in p])).alias("_classes")
-    )
+    parts = max(1, -(-test.count() // ROW_BLOCK))
 
-    def score(c: Column) -> Column:
-        total = c["b"]
-        for a, f in enumerate(features):
-            total = total + c[f"a{a}"] * F.col(f)
-        return F.struct(c["label"].alias("label"), total.alias("score"))
-
-    def first(scored: Column) -> Column:
-        """The highest score, ties to the smaller label."""
-        return F.reduce(scored, scored[0], lambda x, y: F.when(
-            (y["score"] > x["score"]) | ((y["score"] == x["score"]) & (y["label"] < x["label"])), y
-        ).otherwise(x))
-
-    met = (
-        test.withColumn("_row", F.monotonically_increasing_id())
-        .withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<long>")))
-        .join(grouped, "_block")
-        .withColumn("_s", F.transform("_classes", score))
-        .withColumn("_best", first(F.col("_s")))
-    )
-    total = F.aggregate("_s", F.lit(0.0), lambda acc, c: acc + F.exp(c["score"] - F.col("_best.score")))
+    def dealt(name: str, count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)).cast("array<long>")).alias(name)
+
+    # Every part of the rows meets every block of the classes, so no task holds all of either.
+    rows = test.withColumn("_row", F.monotonically_increasing_id())
+    rows = rows.select("*", F.pmod(F.xxhash64("_row"), F.lit(parts)).alias("_part"), dealt("_block", blocks))
+    classes = classes.select("*", F.pmod(F.xxhash64("label"), F.lit(blocks)).alias("_block"), dealt("_part", parts))
+    best = StructType([*rows.drop("_part", "_block").schema, *_BEST])
+    met = rows.groupBy("_part", "_block").cogroup(classes.groupBy("_part", "_block")).applyInArrow(_best_classes(features), best)
+
+    first = F.min_by(F.struct("_label", "_score"), F.struct(-F.col("_score"), "_label"))
     merged = met.groupBy("_row", *test.columns).agg(
-        F.collect_list(F.struct(F.col("_best.label").alias("label"), F.col("_best.score").alias("score"), total.alias("total"))).alias("_s")
-    ).withColumn("_best", first(F.col("_s")))
-    total = F.aggregate("_s", F.lit(0.0), lambda acc, c: acc + c["total"] * F.exp(c["score"] - F.col("_best.score")))
-    return merged.select(*test.columns, F.col("_best.label").alias("predicted"), (1 / total).alias("posterior"))
+        first.alias("_best"), F.collect_list(F.struct("_score", "_total")).alias("_s")
+    )
+    total = F.aggregate("_s", F.lit(0.0), lambda acc, c: acc + c["_total"] * F.exp(c["_score"] - F.col("_best._score")))
+    return merged.select(*test.columns, F.col("_best._label").alias("predicted"), (1 / total).alias("posterior"))
+
+
+def _best_classes(features: Sequence[str]) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Score rows against a block of classes: adds each row's best class, its score and the sum of all relative to it."""
+
+    def best(rows: pa.Table, classes: pa.Table) -> pa.Table:
+        rows = rows.drop_columns(["_part", "_block"])
+        if not len(classes):
+            rows = rows.slice(0, 0)
+        # In the order of the labels, the first of equal scores is the smaller label's.
+        classes = classes.sort_by("label")
+        shift, weights = classes["b"].to_numpy(), [classes[f"a{a}"].to_numpy() for a in range(len(features))]
+        x = [rows[f].to_numpy() for f in features]
+        at, top, total = np.zeros(len(rows), np.int64), np.zeros(len(rows)), np.zeros(len(rows))
+        for start in range(0, len(rows), ROWS_AT_ONCE):
+            now = slice(start, start + ROWS_AT_ONCE)
+            scores = np.broadcast_to(shift, (len(at[now]), len(shift)))
+            for values, weight in zip(x, weights):
+                scores = scores + values[now, None] * weight
+            at[now] = scores.argmax(axis=1)
+            top[now] = scores.max(axis=1)
+            total[now] = np.exp(scores - top[now, None]).sum(axis=1)
+        found = [classes["label"].take(pa.array(at)), pa.array(top), pa.array(total)]
+        for field, column in zip(_BEST, found):
+            rows = rows.append_column(field.name, column)
+        return rows
+
+    return best
 
 
 def axes(params: DataFrame, n_features: int) -> DataFrame:

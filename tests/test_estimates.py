@@ -86,3 +86,16 @@ def test_misclassified_documents_are_the_same_without_a_broadcast(spark):
     consensus = tp.consensus(assigned.filter("work_id < 99"), ["work_id"]).unionByName(spark.createDataFrame([(99, 0, 1)], "work_id long, topic int, n long"))
     small, large = (sorted(map(str, tp.misclassified(assigned, consensus, n).select("work_id", "chapter", "topic", "other_work_id").collect())) for n in (1000, 0))
     assert small == large and "Row(work_id=99, chapter=1, topic=7, other_work_id=None)" in small
+
+
+def test_discriminant_scores_blocks_of_rows_against_blocks_of_classes(spark, monkeypatch):
+    rows = [(f"c{i % 50:02}", i % 50 + i // 50 / 100, float(i * 7 % 11)) for i in range(200)]
+    table = spark.createDataFrame(rows, "label string, x double, y double")
+    params = discriminant.fit(table, ["x", "y"])
+    whole = sorted(map(tuple, discriminant.predict(table, params, ["x", "y"]).collect()))
+    monkeypatch.setattr(discriminant, "ROW_BLOCK", 30)
+    monkeypatch.setattr(discriminant, "CLASS_BLOCK", 7)
+    cut = sorted(map(tuple, discriminant.predict(table, params, ["x", "y"]).collect()))
+    assert [r[:4] for r in cut] == [r[:4] for r in whole]
+    assert [r[4] for r in cut] == pytest.approx([r[4] for r in whole])
+    assert all(r[0] == r[3] for r in whole)
