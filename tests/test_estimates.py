@@ -99,3 +99,10 @@ def test_discriminant_scores_blocks_of_rows_against_blocks_of_classes(spark, mon
     assert [r[:4] for r in cut] == [r[:4] for r in whole]
     assert [r[4] for r in cut] == pytest.approx([r[4] for r in whole])
     assert all(r[0] == r[3] for r in whole)
+
+
+def test_pairs_of_labels_are_made_in_all_tasks_and_not_moved(spark, sf_small):
+    matrix = topics.confusion_matrix(spark, sf_small)
+    assert matrix.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    plan = matrix._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "BroadcastNestedLoopJoin" in plan
