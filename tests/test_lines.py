@@ -6,7 +6,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from quire.functions.text import CHAPTER_LOOSE, CHAPTER_STRICT
-from quire.operators.lines import add_chapters, annotate_lines, latest_copies, number_lines, paragraph_lines
+from quire.operators import concordance
+from quire.operators.lines import add_chapters, annotate_lines, latest_copies, number_lines, paragraph_lines, total_before
 
 # (work, line_id, text, strict chapter, loose chapter)
 LINES = [
@@ -125,3 +126,21 @@ def test_chapters_without_line_numbers_are_the_same(spark):
     for bits in (2, 5, 12):
         got = add_chapters(df, CHAPTER_STRICT, bits).select(*columns)
         assert sorted(got.collect(), key=str) == sorted(annotate_lines(df, CHAPTER_STRICT).select(*columns).collect(), key=str)
+
+
+def test_contexts_place_words_without_moving_texts(spark, monkeypatch):
+    moved = []
+
+    def placed(lines, *rest):
+        moved.append(lines.columns)
+        return total_before(lines, *rest)
+
+    monkeypatch.setattr(concordance, "total_before", placed)
+    texts = ["well, Miss", None, "", "Ada did not", "miss him"]
+    rows = [(1, i, i + 1, 0, text) for i, text in enumerate(texts)] + [(2, 9, 1, 0, "miss")]
+    lines = spark.createDataFrame(rows, "work_id long, line_id long, linenumber long, chapter long, text string")
+    found = concordance.keyword_contexts(lines, ["Miss"], width=2).collect()
+    assert sorted((r.work_id, r.linenumber, r.pos, r.before, r.after) for r in found) == [
+        (1, 1, 2, "well", "ada did"), (1, 5, 1, "did not", "him"), (2, 1, 1, "", ""),
+    ]
+    assert moved == [["work_id", "line_id", "size"]]
