@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from quire.functions.text import CHAPTER_LOOSE, CHAPTER_STRICT
 from quire.operators import concordance
 from quire.operators.lines import add_chapters, annotate_lines, latest_copies, number_lines, paragraph_lines, total_before
+from quire.plans import documents
 
 # (work, line_id, text, strict chapter, loose chapter)
 LINES = [
@@ -144,3 +147,8 @@ def test_contexts_place_words_without_moving_texts(spark, monkeypatch):
         (1, 1, 2, "well", "ada did"), (1, 5, 1, "did not", "him"), (2, 1, 1, "", ""),
     ]
     assert moved == [["work_id", "line_id", "size"]]
+
+
+def test_folds_are_drawn_without_counting_words(spark, sf_small):
+    plan = documents.assign_folds(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(work_id#[^)]*word#", plan)
