@@ -213,6 +213,21 @@ def vectors_of(spark, counts, path):
     return spark.read.schema(ml.vector_schema(plain)).parquet(path)
 
 
+def test_fits_share_their_passes_and_nothing_else(spark, tmp_path, monkeypatch):
+    from quire.operators import dtm, variational
+    from quire.operators import models as ml
+
+    vectors = vectors_of(spark, planted_counts(spark), str(tmp_path / "vectors")).withColumn("fold", dtm.fold_of(3, 1))
+    passes, plain = [], variational._sums
+    monkeypatch.setattr(variational, "_sums", lambda *args, **options: passes.append(1) or plain(*args, **options))
+    fits = [(1, -1), (2, -1), (1, 3)]
+    together = ml.fit_ldas(vectors, 4, fits, 6, learning_offset=1.0)
+    assert len(passes) == 6
+    for fit, model in zip(fits, together):
+        alone = ml.fit_ldas(vectors.filter(vectors.fold != fit[1]), 4, [(fit[0], -1)], 6, learning_offset=1.0)[0]
+        assert model.weights == pytest.approx(alone.weights, rel=0.01, abs=0.01)
+
+
 def test_heldout_documents_of_a_group_share_their_topic(spark, tmp_path):
     from quire.plans.modelling import heldout_gamma
 
