@@ -251,3 +251,14 @@ def test_chapters_go_back_to_the_only_work_of_their_topic(spark):
     got = {(r.work_id, r.chapter): (r.topic, r.candidates, r.restored) for r in found}
     assert got[1, 1] == (2, [1, 5], False) and got[1, 3] == (3, [2], False) and got[2, 1] == (3, [2], True)
     assert got[6, 1] == (1, [3, 4, 6], False) and got[5, 1] == (4, [], False) and len(got) == 10
+
+
+@pytest.mark.parametrize("job", ["prediction_accuracy"])
+def test_topic_shares_need_no_counts_by_chapter(spark, sf_small, monkeypatch, job):
+    from quire.plans import documents, topics
+
+    def counted(*args):
+        raise AssertionError("every word of every chapter is counted")
+
+    monkeypatch.setattr(documents, "chapter_counts", counted)
+    assert getattr(topics, job)(spark, sf_small).count()
