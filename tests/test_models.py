@@ -228,6 +228,16 @@ def test_fits_share_their_passes_and_nothing_else(spark, tmp_path, monkeypatch):
         assert model.weights == pytest.approx(alone.weights, rel=0.01, abs=0.01)
 
 
+def test_documents_do_not_stay_mixtures_of_all_topics(spark, tmp_path):
+    from quire.operators import models as ml
+    from quire.plans.modelling import ONLINE
+
+    vectors = vectors_of(spark, planted_counts(spark), str(tmp_path / "vectors"))
+    model = ml.fit_ldas(vectors.withColumn("fold", F.lit(0)), 4, [(1, -1)], 20, **ONLINE)[0]
+    largest = ml.model_gamma(model, vectors, ["work_id", "chapter"]).groupBy("work_id", "chapter").agg(F.max("gamma").alias("g"))
+    assert largest.agg(F.avg("g")).first()[0] > 0.8
+
+
 def test_heldout_documents_of_a_group_share_their_topic(spark, tmp_path):
     from quire.plans.modelling import heldout_gamma
 
