@@ -263,7 +263,7 @@ def test_chapters_go_back_to_the_only_work_of_their_topic(spark):
     assert got[6, 1] == (1, [3, 4, 6], False) and got[5, 1] == (4, [], False) and len(got) == 10
 
 
-@pytest.mark.parametrize("job", ["prediction_accuracy"])
+@pytest.mark.parametrize("job", ["prediction_accuracy", "classify_documents", "consensus_topics", "discriminant_axes"])
 def test_topic_shares_need_no_counts_by_chapter(spark, sf_small, monkeypatch, job):
     from quire.plans import documents, topics
 
